@@ -151,3 +151,21 @@ ranked AS (SELECT side, key, record,
   FROM k)
 SELECT side, key, record FROM ranked
 WHERE NOT (rn = 1 AND key IN (SELECT key FROM both_keys))"""
+
+
+def extend_chain(spark: SparkSession, data_dir: str, mode: str = "pair") -> DataFrame:
+    """Two-hop alias paths ``n0, n1, n2`` over typed records: stage 1 extended once."""
+    edges = _records(spark, data_dir).transform(_typed_edges)
+    return ops.chain_stages(edges, hops=2, mode=mode)[-1]
+
+
+def alias_chains(spark: SparkSession, data_dir: str, hops: int = 3, mode: str = "pair") -> DataFrame:
+    """Three-hop alias paths ``n0..n3`` over typed records, one per joining name."""
+    edges = _records(spark, data_dir).transform(_typed_edges)
+    return ops.chain_stages(edges, hops=hops, mode=mode)[-1]
+
+
+def _typed_edges(records: DataFrame) -> DataFrame:
+    from zonelog.operators.dns import linkable
+
+    return linkable(records).select("name", "rdata")

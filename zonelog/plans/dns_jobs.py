@@ -398,3 +398,25 @@ def _quality_sql() -> str:
 
 
 DNS_QUALITY_REPORT_SQL = _quality_sql()
+
+
+# ------------------------------------------------------------------ approximate
+
+
+def approx_distinct_names_per_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct owner names per IP-literal rdata."""
+    from zonelog.operators.approx import approx_distinct_per_key
+
+    rows = ops.filter_ip_rdata(
+        _records(spark, data_dir).select("name", "rdata").filter(F.col("name").isNotNull())
+    ).withColumnRenamed("rdata", "ip")
+    return approx_distinct_per_key(rows, "ip", "name", "names_estimate")
+
+
+def sampled_level_histogram(
+    spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int | None = 17
+) -> DataFrame:
+    """Records per name depth estimated from a 1% Bernoulli sample."""
+    from zonelog.operators.approx import sampled_level_histogram as sample_levels
+
+    return sample_levels(_records(spark, data_dir), fraction, seed)
