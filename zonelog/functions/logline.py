@@ -34,19 +34,50 @@ OUTCOME_NO_MATCH = "no_match"
 OUTCOME_BAD_REQUEST = "bad_request"
 
 
+# Separator for the one-pass form of the groups. A line that contains it
+# takes the slower path of one pattern match per group instead.
+_SEP = "\uffff"
+_ALL_GROUPS = _SEP.join(f"${i}" for i in range(1, 13))
+GROUP_COUNT = 12
+
+
 def log_group(line: Column, index: int) -> Column:
     """Text of one pattern group; empty when the group did not take part."""
     return F.regexp_extract(line, LOG_LINE_PATTERN, index)
 
 
-def optional_group(line: Column, outer: int, inner: int) -> Column:
+def log_groups(line: Column) -> Column:
+    """The line's groups as an array; see ``groups_matched`` and ``group_at``.
+
+    The pattern is matched once: the anchored match is replaced by its 12
+    groups joined with U+FFFF and the result is split again, so a matching
+    line gives 12 elements and any other line one. A group that did not take
+    part is empty. Lines that already contain U+FFFF are matched once per
+    group instead (null when they do not match), which gives the same result.
+    """
+    one_pass = F.split(F.regexp_replace(line, LOG_LINE_PATTERN, _ALL_GROUPS), _SEP, -1)
+    per_group = F.array(*[log_group(line, i) for i in range(1, GROUP_COUNT + 1)])
+    return F.when(~line.contains(_SEP), one_pass).when(line.rlike(LOG_LINE_PATTERN), per_group)
+
+
+def groups_matched(groups: Column) -> Column:
+    """True when ``log_groups`` found a match."""
+    return F.coalesce(F.size(groups) == GROUP_COUNT, F.lit(False))
+
+
+def group_at(groups: Column, index: int) -> Column:
+    """1-based group ``index`` from ``log_groups``; null when the line did not match."""
+    return F.when(groups_matched(groups), F.get(groups, index - 1))
+
+
+def optional_group_at(groups: Column, outer: int, inner: int) -> Column:
     """Inner group text, or null when its optional outer group is absent.
 
     The outer groups always start with a space when present, so an empty
     outer group means absent, while an empty inner group is a real empty
     value.
     """
-    return F.when(log_group(line, outer) != "", log_group(line, inner))
+    return F.when(group_at(groups, outer) != "", group_at(groups, inner))
 
 
 def request_pieces(request: Column) -> Column:
@@ -86,10 +117,15 @@ def response_size(text: Column) -> Column:
     return F.coalesce(parse_int64(text), F.lit(-1).cast("bigint"))
 
 
-def line_outcome(line: Column) -> Column:
-    """'no_match', 'bad_request' or 'ok' for one raw line."""
+def outcome_of(groups: Column) -> Column:
+    """'no_match', 'bad_request' or 'ok' from ``log_groups``."""
     return (
-        F.when(~F.coalesce(line.rlike(LOG_LINE_PATTERN), F.lit(False)), F.lit(OUTCOME_NO_MATCH))
-        .when(~request_has_uri(log_group(line, 5)), F.lit(OUTCOME_BAD_REQUEST))
+        F.when(~groups_matched(groups), F.lit(OUTCOME_NO_MATCH))
+        .when(~request_has_uri(group_at(groups, 5)), F.lit(OUTCOME_BAD_REQUEST))
         .otherwise(F.lit(OUTCOME_OK))
     )
+
+
+def line_outcome(line: Column) -> Column:
+    """'no_match', 'bad_request' or 'ok' for one raw line."""
+    return outcome_of(log_groups(line))

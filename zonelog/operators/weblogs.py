@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from zonelog.functions import logline as L
 from zonelog.functions.names import url_host
 from zonelog.operators.relational import top_k
-from zonelog.sources.access_log import parse_access_lines, typed_access_records
+from zonelog.sources.access_log import parse_access_lines, typed_access_records, with_log_groups
 
 LINE_KEY = ["log_file", "byte_offset"]
 
@@ -38,7 +38,8 @@ def delay_seconds(received_at: Column, ts: Column) -> Column:
 def outcome_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``outcome, n``: lines by parse outcome."""
     return (
-        lines.select(L.line_outcome(F.col(line_col)).alias("outcome"))
+        with_log_groups(lines.select(line_col), line_col)
+        .select(L.outcome_of(F.col("_groups")).alias("outcome"))
         .groupBy("outcome")
         .agg(F.count(F.lit(1)).alias("n"))
     )

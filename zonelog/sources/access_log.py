@@ -26,37 +26,45 @@ ACCESS_RECORD_COLUMNS = [
 ]
 
 
-def parse_access_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``outcome``, ``time_text``, ``request`` and the typed fields.
+def with_log_groups(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``_groups``, the line's grammar groups, computed once per line.
 
-    Typed fields are filled for lines that match the grammar and are null for
-    the rest. Other input columns are kept.
+    The groups come out of a one-element generator. The optimizer neither
+    copies a generator's output into the expressions above it nor pushes
+    filters on that output below it, so the pattern runs once per line
+    however many fields and filters use the groups.
     """
-    line = F.col(line_col)
-    with_outcome = lines.withColumn("outcome", L.line_outcome(line))
-    matched = F.col("outcome") != L.OUTCOME_NO_MATCH
+    return lines.select("*", F.explode(F.array(L.log_groups(F.col(line_col)))).alias("_groups"))
 
-    def on_match(c):
-        return F.when(matched, c)
 
-    request = L.log_group(line, 5)
-    return with_outcome.select(
+def parse_access_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``outcome``, ``time_text``, ``request`` and the typed fields.
+
+    The line is matched against the grammar once; every field is then cut
+    from the matched groups. Typed fields are filled for lines that match
+    and are null for the rest. Other input columns are kept.
+    """
+    with_groups = with_log_groups(lines, line_col)
+    g = F.col("_groups")
+    request = L.group_at(g, 5)
+    size = F.when(L.group_at(g, 7) != "", L.response_size(L.group_at(g, 8))).otherwise(
+        F.lit(-1).cast("bigint")
+    )
+    parsed = with_groups.select(
         "*",
-        on_match(L.log_group(line, 1)).alias("ip"),
-        on_match(L.log_group(line, 3)).alias("username"),
-        on_match(L.log_group(line, 4)).alias("time_text"),
-        on_match(request).alias("request"),
-        on_match(L.request_method(request)).alias("method"),
-        on_match(L.request_uri(request)).alias("uri"),
-        on_match(L.status_code(L.log_group(line, 6))).alias("status"),
-        on_match(
-            F.when(L.log_group(line, 7) != "", L.response_size(L.log_group(line, 8))).otherwise(
-                F.lit(-1).cast("bigint")
-            )
-        ).alias("size"),
-        on_match(L.optional_group(line, 9, 10)).alias("referer"),
-        on_match(L.optional_group(line, 11, 12)).alias("user_agent"),
-    ).withColumn("ts", L.request_time(F.col("time_text")))
+        L.outcome_of(g).alias("outcome"),
+        L.group_at(g, 1).alias("ip"),
+        L.group_at(g, 3).alias("username"),
+        L.group_at(g, 4).alias("time_text"),
+        request.alias("request"),
+        L.request_method(request).alias("method"),
+        L.request_uri(request).alias("uri"),
+        F.when(L.groups_matched(g), L.status_code(L.group_at(g, 6))).alias("status"),
+        F.when(L.groups_matched(g), size).alias("size"),
+        L.optional_group_at(g, 9, 10).alias("referer"),
+        L.optional_group_at(g, 11, 12).alias("user_agent"),
+    )
+    return parsed.withColumn("ts", L.request_time(F.col("time_text"))).drop("_groups")
 
 
 def typed_access_records(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from zonelog.functions import logline as L
 from zonelog.operators.dns import CNAME
 from zonelog.operators.weblogs import LINE_KEY
-from zonelog.sources.access_log import ACCESS_RECORD_COLUMNS, parse_access_lines
+from zonelog.sources.access_log import ACCESS_RECORD_COLUMNS, parse_access_lines, with_log_groups
 from zonelog.sources.dns import parse_dns_lines, wide_line_is_malformed
 
 ARCHIVE_COLUMNS = [*LINE_KEY, *ACCESS_RECORD_COLUMNS]
@@ -89,7 +89,9 @@ def start_log_validation(
     Two queries share the source: one keeps the counts, the other appends
     the no_match and bad_request lines to a quarantine file sink.
     """
-    parsed = lines.select(*LINE_KEY, "line", L.line_outcome(F.col("line")).alias("outcome"))
+    parsed = with_log_groups(lines.select(*LINE_KEY, "line")).select(
+        *LINE_KEY, "line", L.outcome_of(F.col("_groups")).alias("outcome")
+    )
     counts = parsed.groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
     q1 = _running_counts(counts, ["outcome"], counts_out, checkpoint + "/counts", trigger)
     bad = parsed.filter(F.col("outcome") != L.OUTCOME_OK)
