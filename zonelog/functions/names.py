@@ -24,12 +24,12 @@ IPV4_ANCHORED = rf"^{IPV4_PATTERN}\z"
 IPV4_TAIL = rf":{IPV4_PATTERN}\z"
 
 # Characters removed by field trimming: U+0000 to U+0020, as Java's trim().
-_CONTROL_CLASS = r"[\x00-\x20]"
+CONTROL_CHARS = "".join(chr(i) for i in range(0x21))
 
 
 def trim_control(c: Column) -> Column:
     """Strip characters U+0000 to U+0020 from both ends of a string."""
-    return F.regexp_replace(c, rf"^{_CONTROL_CLASS}+|{_CONTROL_CLASS}+\z", "")
+    return F.trim(c, F.lit(CONTROL_CHARS))
 
 
 def domain_level(c: Column) -> Column:
@@ -39,7 +39,7 @@ def domain_level(c: Column) -> Column:
     left has depth 0 when empty, else the number of labels, counting empty
     leading or inner labels ('a..b' is 3, '.a' is 2). Null stays null.
     """
-    stripped = F.regexp_replace(c, r"\.+\z", "")
+    stripped = F.rtrim(c, F.lit("."))
     return (
         F.when(c.isNull(), F.lit(None).cast("int"))
         .when(c == "", F.lit(1))

@@ -1,25 +1,50 @@
 """Iterative walks over the alias graph (edges name -> rdata).
 
 Each algorithm advances a frontier DataFrame one step per round with a join
-against an edge table keyed by name. The frontier is checkpointed every
-round to the session's checkpoint folder, which cuts the lineage (a lost
-executor recomputes one round, not the whole walk) and lets the driver test
-cheaply whether anything is left to do. Rounds stop when the frontier is
-empty, so the number of rounds follows the longest walk, not the data size.
+against an edge table keyed by name. Every round's frontier is written as a
+Parquet table under the session's shared checkpoint folder and read back,
+which cuts the lineage (a lost executor recomputes one round, not the whole
+walk) and lets the driver test cheaply whether anything is left to do.
+Rounds stop when the frontier is empty, so their number follows the longest
+walk, not the data size. When an algorithm ends, its result is written once
+more and the round tables it wrote are removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelog.session import ensure_checkpoint_dir
+from zonelog.session import work_dir
+
+
+class Rounds:
+    """Round tables of one run of an iterative algorithm."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.base = work_dir(spark, f"rounds/{purpose}/{uuid.uuid4().hex}")
+        self.n = 0
 
+    def settle(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next round table and read it back."""
+        path = f"{self.base}/r{self.n:04d}"
+        self.n += 1
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
-def _settle(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and read it back."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    def finish(self, df: DataFrame) -> DataFrame:
+        """Write the result next to the rounds, then remove the round tables."""
+        path = f"{self.base}/result"
+        df.write.mode("overwrite").parquet(path)
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for i in range(self.n):
+            p = jvm.org.apache.hadoop.fs.Path(f"{self.base}/r{i:04d}")
+            p.getFileSystem(conf).delete(p, True)
+        return self.spark.read.parquet(path)
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:
@@ -45,7 +70,8 @@ def resolve_aliases(edges: DataFrame, owners: DataFrame, max_hops: int = 32) ->
     name), a name already on the walk ('cycle'), or ``max_hops`` edges
     without either ('too_long'). ``owners`` has one column ``name``.
     """
-    nxt = _settle(least_target(edges).withColumnRenamed("name", "cur"))
+    rounds = Rounds(edges.sparkSession, "resolve")
+    nxt = rounds.settle(least_target(edges).withColumnRenamed("name", "cur"))
     frontier = nxt.select(
         F.col("cur").alias("start"), "cur", F.lit(0).alias("hops"), F.array("cur").alias("seen")
     )
@@ -58,7 +84,7 @@ def resolve_aliases(edges: DataFrame, owners: DataFrame, max_hops: int = 32) ->
             .when(F.array_contains("seen", F.col("next")), F.lit("cycle"))
             .otherwise(F.lit("go"))
         )
-        step = _settle(step.withColumn("state", state))
+        step = rounds.settle(step.withColumn("state", state))
         done.append(
             step.filter(F.col("state") != "go").select(
                 F.col("start").alias("name"),
@@ -80,14 +106,14 @@ def resolve_aliases(edges: DataFrame, owners: DataFrame, max_hops: int = 32) ->
             break
     finished = _union_all(done)
     owned = owners.select(F.col("name").alias("terminal")).distinct().withColumn("_owned", F.lit(True))
-    return finished.join(owned, "terminal", "left").select(
+    return rounds.finish(finished.join(owned, "terminal", "left").select(
         "name",
         "terminal",
         "hops",
         F.when(F.col("state") == "end", F.when(F.col("_owned"), F.lit("resolved")).otherwise(F.lit("dangling")))
         .otherwise(F.col("state"))
         .alias("status"),
-    )
+    ))
 
 
 def depth_histogram(resolution: DataFrame) -> DataFrame:
@@ -107,23 +133,24 @@ def shortest_cycles(edges: DataFrame) -> DataFrame:
     stops at the first level that returns to its source, and each (source,
     name) pair is visited once.
     """
+    rounds = Rounds(edges.sparkSession, "cycles")
     e = edges.select("name", "rdata").distinct()
     has_out = e.select(F.col("name").alias("v")).distinct()
     has_in = e.select(F.col("rdata").alias("v")).distinct()
     both = has_out.join(has_in, "v", "left_semi")
-    core = _settle(
+    core = rounds.settle(
         e.join(both.withColumnRenamed("v", "name"), "name", "left_semi")
         .join(both.withColumnRenamed("v", "rdata"), "rdata", "left_semi")
         .select(F.col("name").alias("cur"), F.col("rdata").alias("nxt"))
     )
     level = 1
-    frontier = _settle(core.select(F.col("cur").alias("src"), F.col("nxt").alias("cur")).distinct())
+    frontier = rounds.settle(core.select(F.col("cur").alias("src"), F.col("nxt").alias("cur")).distinct())
     found: list[DataFrame] = []
     found_srcs = None
     visited = frontier
     while True:
         hit = frontier.filter(F.col("cur") == F.col("src")).select("src").distinct()
-        hit = _settle(hit.withColumn("shortest_cycle", F.lit(level)))
+        hit = rounds.settle(hit.withColumn("shortest_cycle", F.lit(level)))
         found.append(hit)
         found_srcs = hit.select("src") if found_srcs is None else found_srcs.unionByName(hit.select("src"))
         open_rows = frontier.filter(F.col("cur") != F.col("src")).join(found_srcs, "src", "left_anti")
@@ -133,12 +160,14 @@ def shortest_cycles(edges: DataFrame) -> DataFrame:
             .distinct()
             .join(visited, ["src", "cur"], "left_anti")
         )
-        frontier = _settle(nxt)
+        frontier = rounds.settle(nxt)
         if frontier.isEmpty():
             break
-        visited = _settle(visited.unionByName(frontier))
+        visited = rounds.settle(visited.unionByName(frontier))
         level += 1
-    return _union_all(found).select(F.col("src").alias("name"), F.col("shortest_cycle").cast("int"))
+    return rounds.finish(
+        _union_all(found).select(F.col("src").alias("name"), F.col("shortest_cycle").cast("int"))
+    )
 
 
 # ------------------------------------------------------------------ components
@@ -166,17 +195,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in one task. It ends when every edge joins a vertex to its component's
     least vertex. ``component`` is that least vertex.
     """
-    vertices = _settle(
+    rounds = Rounds(edges.sparkSession, "components")
+    vertices = rounds.settle(
         edges.select(F.col("name").alias("vertex"))
         .unionByName(edges.select(F.col("rdata").alias("vertex")))
         .distinct()
     )
-    e = _settle(_normalise(edges, "name", "rdata"))
+    e = rounds.settle(_normalise(edges, "name", "rdata"))
     while True:
         # Large star: attach every larger neighbour of u to u's least neighbour.
         nb = _both_ways(e)
         m = nb.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = _normalise(nb.filter(F.col("v") > F.col("u")).join(m, "u").select("v", "m"), "v", "m")
+        large = rounds.settle(
+            _normalise(nb.filter(F.col("v") > F.col("u")).join(m, "u").select("v", "m"), "v", "m")
+        )
         # Small star: attach u and its smaller neighbours to the least of them.
         nb2 = _both_ways(large).filter(F.col("v") <= F.col("u"))
         m2 = nb2.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
@@ -185,7 +217,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "v",
             "m",
         )
-        e = _settle(small)
+        e = rounds.settle(small)
         # A star forest: no vertex is both a leaf and a centre, and each leaf
         # has one edge.
         leaves_twice = e.groupBy("hi").count().filter(F.col("count") > 1)
@@ -195,7 +227,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labelled = vertices.join(e.select(F.col("hi").alias("vertex"), F.col("lo").alias("c")), "vertex", "left")
     labelled = labelled.select("vertex", F.coalesce("c", "vertex").alias("component"))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labelled.join(sizes, "component").select("vertex", "component", "size")
+    return rounds.finish(labelled.join(sizes, "component").select("vertex", "component", "size"))
 
 
 # ------------------------------------------------------------------ paths
@@ -209,7 +241,8 @@ def maximal_paths(edges: DataFrame) -> DataFrame:
     the next name is already on it (``ends='cycle'``; the path then closes
     with that repeated name).
     """
-    e = _settle(edges.select(F.col("name").alias("last"), F.col("rdata").alias("next")).distinct())
+    rounds = Rounds(edges.sparkSession, "paths")
+    e = rounds.settle(edges.select(F.col("name").alias("last"), F.col("rdata").alias("next")).distinct())
     frontier = e.select(F.col("last").alias("n0"), F.array("last").alias("path"), "last").distinct()
     done: list[DataFrame] = []
     while True:
@@ -219,7 +252,7 @@ def maximal_paths(edges: DataFrame) -> DataFrame:
             .when(F.array_contains("path", F.col("next")), F.lit("cycle"))
             .otherwise(F.lit("go"))
         )
-        step = _settle(
+        step = rounds.settle(
             step.select(
                 "n0",
                 F.when(F.col("next").isNull(), F.col("path"))
@@ -233,9 +266,9 @@ def maximal_paths(edges: DataFrame) -> DataFrame:
         frontier = step.filter(F.col("ends") == "go").select("n0", "path", "last")
         if frontier.isEmpty():
             break
-    return _union_all(done).select(
+    return rounds.finish(_union_all(done).select(
         "n0", "path", (F.size("path") - 1).cast("int").alias("hops"), "ends"
-    )
+    ))
 
 
 def record_chains(records: DataFrame, length: int = 4, mode: str = "pair") -> DataFrame:
