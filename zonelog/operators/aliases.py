@@ -63,6 +63,31 @@ def _path_text(cols: list[str]) -> F.Column:
     return F.concat_ws(";", *[F.col(c) for c in cols])
 
 
+def name_roles(edges: DataFrame) -> DataFrame:
+    """``key, best_alias, owns, next`` for every name in ``name, rdata`` edges.
+
+    ``best_alias`` is the greatest name among edges whose rdata is the key,
+    ``owns`` says whether the key owns an edge, and ``next`` is the least
+    rdata among the key's own edges. Each edge is exploded into its two
+    roles, so one scan and one map-side combined aggregate give all three.
+    """
+    roles = F.explode(
+        F.array(
+            F.struct(F.col("rdata").alias("key"), F.col("name").alias("alias"), F.lit(None).cast("string").alias("target")),
+            F.struct(F.col("name").alias("key"), F.lit(None).cast("string").alias("alias"), F.col("rdata").alias("target")),
+        )
+    )
+    return (
+        edges.select(roles.alias("r"))
+        .groupBy(F.col("r.key").alias("key"))
+        .agg(
+            F.max("r.alias").alias("best_alias"),
+            F.min("r.target").alias("next"),
+        )
+        .withColumn("owns", F.col("next").isNotNull())
+    )
+
+
 def chain_stages(edges: DataFrame, hops: int = 3, mode: str = "pair") -> list[DataFrame]:
     """Alias paths of 1 to ``hops`` hops from ``name, rdata`` edges.
 
@@ -71,38 +96,47 @@ def chain_stages(edges: DataFrame, hops: int = 3, mode: str = "pair") -> list[Da
     pair mode the greatest path ending at K (by its ';'-joined text) takes
     the least rdata among K's records; in all mode every path takes every
     rdata. Returns one DataFrame per stage with columns ``n0..n<stage>``.
+
+    Pair mode reads the edges once, through ``name_roles``; every stage
+    joins that one per-name table, whose shuffle Spark reuses.
     """
-    if mode not in ("pair", "all"):
-        raise ValueError("mode must be 'pair' or 'all'")
-    owners = edges.select(F.col("name").alias("n1"))
     if mode == "pair":
-        first = (
-            edges.groupBy(F.col("rdata").alias("n1"))
-            .agg(F.max("name").alias("n0"))
-            .join(owners, "n1", "left_semi")
-            .select("n0", "n1")
-        )
-    else:
-        first = edges.select(F.col("name").alias("n0"), F.col("rdata").alias("n1")).join(
-            owners.distinct(), "n1", "left_semi"
-        ).select("n0", "n1")
-    stages = [first]
+        roles = name_roles(edges)
+        linked = roles.filter(F.col("owns") & F.col("best_alias").isNotNull())
+        stages = [linked.select(F.col("best_alias").alias("n0"), F.col("key").alias("n1"))]
+        if hops >= 2:
+            # Stage 1 holds one path per name, so extending it needs no join:
+            # the path ending at K is (best alias of K, K) and K's least
+            # target is on the same row.
+            stages.append(
+                linked.select(F.col("best_alias").alias("n0"), F.col("key").alias("n1"), F.col("next").alias("n2"))
+            )
+        nxt = roles.filter(F.col("owns")).select(F.col("key").alias("_k"), F.col("next").alias("_next"))
+        for k in range(3, hops + 1):
+            prev = stages[-1]
+            cols = [f"n{i}" for i in range(k)]
+            best = prev.groupBy(F.col(cols[-1]).alias("_k")).agg(
+                F.max(F.struct(_path_text(cols).alias("t"), *cols)).alias("p")
+            ).select("_k", *[F.col(f"p.{c}").alias(c) for c in cols])
+            stages.append(best.join(nxt, "_k").select(*cols, F.col("_next").alias(f"n{k}")))
+        return stages
+    if mode != "all":
+        raise ValueError("mode must be 'pair' or 'all'")
+    owners = edges.select(F.col("name").alias("n1")).distinct()
+    stages = [
+        edges.select(F.col("name").alias("n0"), F.col("rdata").alias("n1"))
+        .join(owners, "n1", "left_semi")
+        .select("n0", "n1")
+    ]
+    nxt = edges.select(F.col("name").alias("_k"), F.col("rdata").alias("_next"))
     for k in range(2, hops + 1):
         prev = stages[-1]
         cols = [f"n{i}" for i in range(k)]
-        last = cols[-1]
-        if mode == "pair":
-            best = prev.groupBy(F.col(last).alias("_k")).agg(
-                F.max(F.struct(_path_text(cols).alias("t"), *cols)).alias("p")
-            ).select("_k", *[F.col(f"p.{c}").alias(c) for c in cols])
-            nxt = edges.groupBy(F.col("name").alias("_k")).agg(F.min("rdata").alias(f"n{k}"))
-            stage = best.join(nxt, "_k").select(*cols, f"n{k}")
-        else:
-            nxt = edges.select(F.col("name").alias("_k"), F.col("rdata").alias(f"n{k}"))
-            stage = prev.withColumnRenamed(last, "_k").join(nxt, "_k").select(
-                *[F.col(c) for c in cols[:-1]], F.col("_k").alias(last), f"n{k}"
+        stages.append(
+            prev.withColumnRenamed(cols[-1], "_k").join(nxt, "_k").select(
+                *cols[:-1], F.col("_k").alias(cols[-1]), F.col("_next").alias(f"n{k}")
             )
-        stages.append(stage)
+        )
     return stages
 
 
@@ -112,14 +146,42 @@ def unpaired_records(keyed: DataFrame) -> DataFrame:
     ``keyed`` holds every record twice: side 1 keyed by name and side 2 keyed
     by rdata. For a key on both sides, the greatest side-1 record and the
     least side-2 record are withheld (one copy each); all other rows are
-    returned. The withheld rows come from one-row-per-key aggregates, and
-    ``exceptAll`` removes exactly one copy of each through a grouped count,
-    so no key's rows need to meet in one task.
+    returned.
+
+    The input is first counted per (side, key, record), a map-side combined
+    aggregate; the withheld copies are found from those counts, subtracted,
+    and the remaining copies are generated again. Every later step reads the
+    one counted table, so the input is scanned once and no key's rows meet
+    in one task.
     """
-    s1 = keyed.filter(F.col("side") == 1).groupBy("key").agg(F.max("record").alias("r1"))
-    s2 = keyed.filter(F.col("side") == 2).groupBy("key").agg(F.min("record").alias("r2"))
-    both = s1.join(s2, "key")
-    withheld = both.select(F.lit(1).alias("side"), "key", F.col("r1").alias("record")).unionByName(
-        both.select(F.lit(2).alias("side"), "key", F.col("r2").alias("record"))
+    counts = keyed.groupBy("side", "key", "record").agg(F.count(F.lit(1)).alias("n"))
+    # The per-key step also sums n, so it reads the same columns of the
+    # counted table as the final step and both share one shuffle of it.
+    per_key = counts.groupBy("key").agg(
+        F.max(F.when(F.col("side") == 1, F.col("record"))).alias("r1"),
+        F.min(F.when(F.col("side") == 2, F.col("record"))).alias("r2"),
+        F.sum("n").alias("_rows"),
+    ).filter(F.col("r1").isNotNull() & F.col("r2").isNotNull() & (F.col("_rows") > 0))
+    withheld = per_key.select(
+        "key",
+        F.explode(F.array(
+            F.struct(F.lit(1).alias("side"), F.col("r1").alias("record")),
+            F.struct(F.lit(2).alias("side"), F.col("r2").alias("record")),
+        )).alias("w"),
+    ).select(F.col("w.side").alias("side"), "key", F.col("w.record").alias("record"), F.lit(1).alias("held"))
+    # A null-safe join keeps the optimizer from adding a not-null filter to
+    # one reading of the counted table, which would stop both readings from
+    # sharing one shuffle.
+    w = withheld.select(
+        F.col("side").alias("w_side"), F.col("key").alias("w_key"), F.col("record").alias("w_record"), "held"
+    )
+    cond = (
+        counts["side"].eqNullSafe(w["w_side"])
+        & counts["key"].eqNullSafe(w["w_key"])
+        & counts["record"].eqNullSafe(w["w_record"])
     )
-    return keyed.select("side", "key", "record").exceptAll(withheld)
+    left = counts.join(w, cond, "left")
+    remaining = left.select("side", "key", "record", (F.col("n") - F.coalesce("held", F.lit(0))).alias("n"))
+    return remaining.filter(F.col("n") > 0).select(
+        "side", "key", "record", F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_copy")
+    ).drop("_copy")

@@ -282,7 +282,7 @@ def cname_conflicts(df: DataFrame) -> DataFrame:
 def dangling_cnames(df: DataFrame) -> DataFrame:
     """``record_id, name, rdata`` of CNAMEs whose target owns no record."""
     candidates = linkable(filter_record_type(df)).select("record_id", "name", "rdata")
-    owners = df.select(F.col("name").alias("rdata")).filter(F.col("rdata").isNotNull())
+    owners = df.select(F.col("name").alias("rdata")).filter(F.col("rdata").isNotNull()).distinct()
     return candidates.join(owners, "rdata", "left_anti").select("record_id", "name", "rdata")
 
 

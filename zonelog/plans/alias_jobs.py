@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from zonelog.operators import aliases as ops
 from zonelog.plans.sql_text import trim_sql
-from zonelog.sources.dns import split_fields
+from zonelog.sources.dns import with_fields
 from zonelog.sources.sinks import write_lines
 from zonelog.sources.tables import load_table
 
@@ -20,10 +20,9 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _line_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, name, rdata, record`` of wide lines with a name and rdata."""
-    lines = load_table(spark, data_dir, "dns_lines")
-    f = split_fields(F.col("line"))
+    lines = load_table(spark, data_dir, "dns_lines").select("line_id", "line")
     return (
-        lines.select("line_id", f.alias("f"))
+        with_fields(lines, "line", "f")
         .select(
             "line_id",
             F.get("f", 1).alias("name"),
@@ -130,9 +129,11 @@ def unpaired_alias_report(
     With ``output_dir`` the records are written one per line.
     """
     edges = _line_edges(spark, data_dir)
-    keyed = edges.select(F.lit(1).alias("side"), F.col("name").alias("key"), "record").unionByName(
-        edges.select(F.lit(2).alias("side"), F.col("rdata").alias("key"), "record")
-    )
+    sides = F.explode(F.array(
+        F.struct(F.lit(1).alias("side"), F.col("name").alias("key")),
+        F.struct(F.lit(2).alias("side"), F.col("rdata").alias("key")),
+    ))
+    keyed = edges.select(sides.alias("s"), "record").select("s.side", "s.key", "record")
     out = ops.unpaired_records(keyed)
     if output_dir:
         write_lines(out, output_dir, "record")

@@ -33,14 +33,22 @@ def split_fields(line: Column, sep: str = ";") -> Column:
     return F.transform(F.split(line, _literal_pattern(sep), -1), trim_control)
 
 
+def with_fields(lines: DataFrame, line_col: str = "line", out: str = "fields", sep: str = ";") -> DataFrame:
+    """Add the line's trimmed fields as ``out``, split once per line.
+
+    The fields come out of a one-element generator, so filters on them stay
+    above it and the optimizer cannot copy the split into every predicate
+    that reads a field.
+    """
+    return lines.select("*", F.explode(F.array(split_fields(F.col(line_col), sep))).alias(out))
+
+
 def read_delimited(
     lines: DataFrame, sep: str = ";", id_col: str = "line_id", line_col: str = "line"
 ) -> DataFrame:
     """``id, raw, fields``: each line split on a literal separator and trimmed."""
-    return lines.select(
-        F.col(id_col),
-        F.col(line_col).alias("raw"),
-        split_fields(F.col(line_col), sep).alias("fields"),
+    return with_fields(lines.select(id_col, line_col), line_col, "fields", sep).select(
+        F.col(id_col), F.col(line_col).alias("raw"), "fields"
     )
 
 
@@ -64,11 +72,10 @@ def parse_dns_lines(
     if layout not in LAYOUT_NAME_POSITION:
         raise ValueError(f"layout must be one of {sorted(LAYOUT_NAME_POSITION)}")
     base = LAYOUT_NAME_POSITION[layout]
-    fields = lines.select(
-        F.col(id_col),
-        *[F.col(k) for k in keep],
-        F.col(line_col).alias("raw"),
-        split_fields(F.col(line_col)).alias("_f"),
+    fields = with_fields(
+        lines.select(F.col(id_col), *[F.col(k) for k in keep], F.col(line_col).alias("raw")),
+        "raw",
+        "_f",
     )
     f = F.col("_f")
     return fields.select(
