@@ -62,51 +62,61 @@ def least_target(edges: DataFrame) -> DataFrame:
     return edges.groupBy("name").agg(F.min("rdata").alias("next"))
 
 
-def resolve_aliases(edges: DataFrame, owners: DataFrame, max_hops: int = 32) -> DataFrame:
+def resolve_aliases(
+    edges: DataFrame, owners: DataFrame, max_hops: int = 32, rounds_per_write: int = 4
+) -> DataFrame:
     """``name, terminal, hops, status`` for every name with an edge.
 
     From each name, follow the least target until a name without an edge
     ('resolved' if ``owners`` holds it, else 'dangling'; terminal is that
     name), a name already on the walk ('cycle'), or ``max_hops`` edges
     without either ('too_long'). ``owners`` has one column ``name``.
+
+    Walks advance ``rounds_per_write`` steps between writes of the frontier.
+    Finished walks ride along in the frontier with a join condition that
+    cannot match, partitioned by their own last name like any other row.
     """
     rounds = Rounds(edges.sparkSession, "resolve")
-    nxt = rounds.settle(least_target(edges).withColumnRenamed("name", "cur"))
+    nxt = rounds.settle(least_target(edges).withColumnRenamed("name", "_k"))
     frontier = nxt.select(
-        F.col("cur").alias("start"), "cur", F.lit(0).alias("hops"), F.array("cur").alias("seen")
+        F.col("_k").alias("start"), F.col("_k").alias("cur"), F.lit(0).alias("hops"),
+        F.array("_k").alias("seen"), F.lit("go").alias("state"),
     )
     done: list[DataFrame] = []
     while True:
-        step = frontier.join(nxt, "cur", "left")
-        state = (
-            F.when(F.col("next").isNull(), F.lit("end"))
-            .when(F.col("hops") >= max_hops, F.lit("too_long"))
-            .when(F.array_contains("seen", F.col("next")), F.lit("cycle"))
-            .otherwise(F.lit("go"))
-        )
-        step = rounds.settle(step.withColumn("state", state))
-        done.append(
-            step.filter(F.col("state") != "go").select(
-                F.col("start").alias("name"),
-                F.when(F.col("state") == "end", F.col("cur")).alias("terminal"),
-                F.when(F.col("state") == "cycle", F.col("hops") + 1)
-                .otherwise(F.col("hops"))
-                .cast("int")
-                .alias("hops"),
-                "state",
+        for _ in range(rounds_per_write):
+            going = F.col("state") == "go"
+            step = frontier.join(nxt, (frontier["cur"] == nxt["_k"]) & going, "left")
+            new_state = (
+                F.when(~going, F.col("state"))
+                .when(F.col("next").isNull(), F.lit("end"))
+                .when(F.col("hops") >= max_hops, F.lit("too_long"))
+                .when(F.array_contains("seen", F.col("next")), F.lit("cycle"))
+                .otherwise(F.lit("go"))
             )
-        )
-        frontier = step.filter(F.col("state") == "go").select(
-            "start",
-            F.col("next").alias("cur"),
-            (F.col("hops") + 1).alias("hops"),
-            F.concat("seen", F.array("next")).alias("seen"),
-        )
+            step = step.withColumn("_new", new_state)
+            moved = going & F.col("_new").isin("go", "cycle")
+            frontier = step.select(
+                "start",
+                F.when(F.col("_new") == "go", F.col("next")).otherwise(F.col("cur")).alias("cur"),
+                F.when(moved, F.col("hops") + 1).otherwise(F.col("hops")).alias("hops"),
+                F.when(F.col("_new") == "go", F.concat("seen", F.array("next"))).otherwise(F.col("seen")).alias("seen"),
+                F.col("_new").alias("state"),
+            )
+        frontier = rounds.settle(frontier)
+        done.append(frontier.filter(F.col("state") != "go").drop("seen"))
+        frontier = frontier.filter(F.col("state") == "go")
         if frontier.isEmpty():
             break
     finished = _union_all(done)
     owned = owners.select(F.col("name").alias("terminal")).distinct().withColumn("_owned", F.lit(True))
-    return rounds.finish(finished.join(owned, "terminal", "left").select(
+    result = finished.select(
+        F.col("start").alias("name"),
+        F.when(F.col("state") == "end", F.col("cur")).alias("terminal"),
+        F.col("hops").cast("int").alias("hops"),
+        "state",
+    ).join(owned, "terminal", "left")
+    return rounds.finish(result.select(
         "name",
         "terminal",
         "hops",
@@ -150,7 +160,7 @@ def shortest_cycles(edges: DataFrame) -> DataFrame:
     visited = frontier
     while True:
         hit = frontier.filter(F.col("cur") == F.col("src")).select("src").distinct()
-        hit = rounds.settle(hit.withColumn("shortest_cycle", F.lit(level)))
+        hit = hit.withColumn("shortest_cycle", F.lit(level))
         found.append(hit)
         found_srcs = hit.select("src") if found_srcs is None else found_srcs.unionByName(hit.select("src"))
         open_rows = frontier.filter(F.col("cur") != F.col("src")).join(found_srcs, "src", "left_anti")
@@ -220,9 +230,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         e = rounds.settle(small)
         # A star forest: no vertex is both a leaf and a centre, and each leaf
         # has one edge.
-        leaves_twice = e.groupBy("hi").count().filter(F.col("count") > 1)
+        leaves_twice = e.groupBy("hi").count().filter(F.col("count") > 1).select("hi")
         centre_leaf = e.select(F.col("lo").alias("hi")).join(e.select("hi"), "hi", "left_semi")
-        if leaves_twice.isEmpty() and centre_leaf.isEmpty():
+        if leaves_twice.unionByName(centre_leaf).isEmpty():
             break
     labelled = vertices.join(e.select(F.col("hi").alias("vertex"), F.col("lo").alias("c")), "vertex", "left")
     labelled = labelled.select("vertex", F.coalesce("c", "vertex").alias("component"))
@@ -233,37 +243,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ paths
 
 
-def maximal_paths(edges: DataFrame) -> DataFrame:
+def maximal_paths(edges: DataFrame, rounds_per_write: int = 4) -> DataFrame:
     """Every maximal simple alias path: ``n0, path, hops, ends``.
 
     Paths start at every name with an edge and grow along every edge. A
     path ends when its last name has no edge (``ends='no_target'``) or when
     the next name is already on it (``ends='cycle'``; the path then closes
-    with that repeated name).
+    with that repeated name). Paths grow ``rounds_per_write`` steps between
+    writes; finished paths ride along with a join condition that cannot
+    match.
     """
     rounds = Rounds(edges.sparkSession, "paths")
-    e = rounds.settle(edges.select(F.col("name").alias("last"), F.col("rdata").alias("next")).distinct())
-    frontier = e.select(F.col("last").alias("n0"), F.array("last").alias("path"), "last").distinct()
+    e = rounds.settle(edges.select(F.col("name").alias("_k"), F.col("rdata").alias("next")).distinct())
+    frontier = e.select(
+        F.col("_k").alias("n0"), F.array("_k").alias("path"), F.col("_k").alias("last"), F.lit("go").alias("ends")
+    ).distinct()
     done: list[DataFrame] = []
     while True:
-        step = frontier.join(e, "last", "left")
-        state = (
-            F.when(F.col("next").isNull(), F.lit("no_target"))
-            .when(F.array_contains("path", F.col("next")), F.lit("cycle"))
-            .otherwise(F.lit("go"))
-        )
-        step = rounds.settle(
-            step.select(
+        for _ in range(rounds_per_write):
+            going = F.col("ends") == "go"
+            step = frontier.join(e, (frontier["last"] == e["_k"]) & going, "left")
+            state = (
+                F.when(~going, F.col("ends"))
+                .when(F.col("next").isNull(), F.lit("no_target"))
+                .when(F.array_contains("path", F.col("next")), F.lit("cycle"))
+                .otherwise(F.lit("go"))
+            )
+            frontier = step.select(
                 "n0",
-                F.when(F.col("next").isNull(), F.col("path"))
-                .otherwise(F.concat("path", F.array("next")))
+                F.when(going & F.col("next").isNotNull(), F.concat("path", F.array("next")))
+                .otherwise(F.col("path"))
                 .alias("path"),
-                F.coalesce("next", "last").alias("last"),
+                F.when(going, F.coalesce("next", "last")).otherwise(F.col("last")).alias("last"),
                 state.alias("ends"),
             )
-        )
-        done.append(step.filter(F.col("ends") != "go").select("n0", "path", "ends"))
-        frontier = step.filter(F.col("ends") == "go").select("n0", "path", "last")
+        frontier = rounds.settle(frontier)
+        done.append(frontier.filter(F.col("ends") != "go").select("n0", "path", "ends"))
+        frontier = frontier.filter(F.col("ends") == "go")
         if frontier.isEmpty():
             break
     return rounds.finish(_union_all(done).select(
