@@ -79,3 +79,24 @@ def test_append_batch_numbers(spark, scratch_dir):
     df = spark.createDataFrame([(1,)], "x int")
     assert append_batch(df, root) == 0 and append_batch(df, root) == 1
     assert read_archive(spark, root).count() == 2
+
+
+def test_typed_archive_round_trip(spark, scratch_dir):
+    from compare import spark_rows
+    from zonelog.sources.access_log import ACCESS_RECORD_COLUMNS
+    from zonelog.sources.sinks import archive_access_log, read_access_archive
+
+    records = log_jobs.parse_access_log(spark, SF).select(*ACCESS_RECORD_COLUMNS)
+    path = os.path.join(scratch_dir, "typed")
+    archive_access_log(records, path)
+    assert spark_rows(read_access_archive(spark, path)) == spark_rows(records)
+
+
+def test_column_adders(spark):
+    from zonelog.operators.weblogs import with_request_parts, with_request_time, with_status_and_size
+
+    df = spark.createDataFrame([("GET /x HTTP/1.1", "10/Oct/2000:13:55:36 -0700", "200", "-")],
+                               "request string, time_text string, s string, z string")
+    row = with_status_and_size(with_request_time(with_request_parts(df)), "s", "z").first()
+    assert (row.method, row.uri, row.status, row.size) == ("GET", "/x", 200, -1)
+    assert row.ts is not None

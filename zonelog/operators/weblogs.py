@@ -35,6 +35,35 @@ def delay_seconds(received_at: Column, ts: Column) -> Column:
 # ------------------------------------------------------------ line checks
 
 
+def with_request_parts(df: DataFrame, col: str = "request") -> DataFrame:
+    """Add ``method`` and ``uri``: the first two pieces of a request line."""
+    return df.withColumn("method", L.request_method(F.col(col))).withColumn(
+        "uri", L.request_uri(F.col(col))
+    )
+
+
+def with_request_time(df: DataFrame, col: str = "time_text") -> DataFrame:
+    """Add ``ts``: the strict parse of a 'dd/MMM/yyyy:HH:mm:ss Z' time text."""
+    return df.withColumn("ts", L.request_time(F.col(col)))
+
+
+def with_status_and_size(df: DataFrame, status_col: str, size_col: str) -> DataFrame:
+    """Add ``status`` (32-bit) and ``size`` (64-bit); -1 when absent or malformed."""
+    return df.withColumn("status", L.status_code(F.col(status_col))).withColumn(
+        "size", L.response_size(F.col(size_col))
+    )
+
+
+def filter_has_referer(records: DataFrame) -> DataFrame:
+    """Requests with a referer; '-' and the empty string count as referers."""
+    return records.filter(F.col("referer").isNotNull())
+
+
+def validate_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``outcome, n``: how many lines parse, fail the grammar, or lack a URI."""
+    return outcome_counts(lines, line_col)
+
+
 def outcome_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``outcome, n``: lines by parse outcome."""
     return (
@@ -121,11 +150,7 @@ def access_log_quality_report(lines: DataFrame, late_after_seconds: int = 3600)
 
 def referer_counts(records: DataFrame) -> DataFrame:
     """``referer, n``: requests per referer exactly as written; null skipped."""
-    return (
-        records.filter(F.col("referer").isNotNull())
-        .groupBy("referer")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    return filter_has_referer(records).groupBy("referer").agg(F.count(F.lit(1)).alias("n"))
 
 
 def requests_per_client(records: DataFrame) -> DataFrame:

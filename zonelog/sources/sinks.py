@@ -47,3 +47,19 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+ACCESS_ARCHIVE_SCHEMA = (
+    "ip string, username string, ts timestamp, method string, uri string, "
+    "status int, size bigint, referer string, user_agent string"
+)
+
+
+def archive_access_log(records: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Store typed access records so they reload without parsing the lines again."""
+    records.write.mode(mode).parquet(path)
+
+
+def read_access_archive(spark, path: str) -> DataFrame:
+    """Read records stored by ``archive_access_log`` with their typed schema."""
+    return spark.read.schema(ACCESS_ARCHIVE_SCHEMA).parquet(path)
