@@ -80,9 +80,15 @@ def delivered_lines(lines: DataFrame) -> DataFrame:
 
 
 def delivered_records(lines: DataFrame) -> DataFrame:
-    """Typed records of the distinct ok lines, keyed by (log_file, byte_offset)."""
-    parsed = parse_access_lines(delivered_lines(lines))
-    return typed_access_records(parsed, keep=("log_file", "byte_offset", "received_at"))
+    """Typed records of the distinct ok lines, keyed by (log_file, byte_offset).
+
+    Repeated deliveries are identical lines, so lines are parsed first and
+    repeats dropped afterwards: the shuffle that drops them then carries only
+    the parsed fields a report reads, not the raw line text.
+    """
+    parsed = parse_access_lines(lines)
+    records = typed_access_records(parsed, keep=("log_file", "byte_offset", "received_at"))
+    return records.dropDuplicates(LINE_KEY)
 
 
 def redelivered_lines(lines: DataFrame) -> DataFrame:
@@ -97,14 +103,20 @@ def redelivered_lines(lines: DataFrame) -> DataFrame:
 
 def late_line_report(lines: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per log file: distinct lines, timed ok lines, late lines, worst delay."""
-    parsed = parse_access_lines(delivered_lines(lines))
+    parsed = parse_access_lines(lines)
     timed = (F.col("outcome") == L.OUTCOME_OK) & F.col("ts").isNotNull()
-    delay = F.when(timed, delay_seconds(F.col("received_at"), F.col("ts")))
-    return parsed.groupBy("log_file").agg(
+    # Repeats are identical lines; reducing each line to a flag and a delay
+    # before dropping them keeps the shuffle to fixed-width fields.
+    per_line = parsed.select(
+        *LINE_KEY,
+        timed.alias("timed"),
+        F.when(timed, delay_seconds(F.col("received_at"), F.col("ts"))).alias("delay"),
+    ).dropDuplicates(LINE_KEY)
+    return per_line.groupBy("log_file").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(timed, 1)).alias("timed"),
-        F.count(F.when(delay > late_after_seconds, 1)).alias("late"),
-        F.max(delay).alias("max_delay_seconds"),
+        F.count(F.when(F.col("timed"), 1)).alias("timed"),
+        F.count(F.when(F.col("delay") > late_after_seconds, 1)).alias("late"),
+        F.max("delay").alias("max_delay_seconds"),
     )
 
 
