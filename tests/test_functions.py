@@ -1,4 +1,5 @@
 import ipaddress
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -91,18 +92,38 @@ def _python_is_ip(s: str) -> bool:
         return False
 
 
-_hex = st.text("0123456789abcdefABCDEF", min_size=1, max_size=5)
-_octet = st.integers(0, 300).map(str) | st.sampled_from(["01", "00", "256", ""])
-_v4 = st.lists(_octet, min_size=3, max_size=5).map(".".join)
-_v6 = st.lists(_hex | st.just(""), min_size=1, max_size=10).map(":".join)
-_v6_tail = st.tuples(_v6, _v4).map(lambda t: t[0] + ":" + t[1])
+def _candidate(rnd: random.Random) -> str:
+    """A string near the IP literal grammar: valid and broken forms alike."""
 
+    def octet():
+        return rnd.choice([str(rnd.randint(0, 300)), "01", "00", "256", ""])
 
-@settings(max_examples=300, deadline=None)
-@given(st.lists(_v4 | _v6 | _v6_tail, min_size=50, max_size=50))
-def test_ip_literal_agrees_with_python(spark, values):
+    def v4():
+        return ".".join(octet() for _ in range(rnd.choice([3, 4, 4, 4, 5])))
+
+    def v6():
+        groups = [
+            rnd.choice(["", "".join(rnd.choice("0123456789abcdefABCDEF") for _ in range(rnd.randint(1, 5)))])
+            for _ in range(rnd.randint(1, 10))
+        ]
+        return ":".join(groups)
+
+    kind = rnd.random()
+    if kind < 0.3:
+        return v4()
+    if kind < 0.8:
+        return v6()
+    return v6() + ":" + v4()
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.integers(0, 2**32))
+def test_ip_literal_agrees_with_python(spark, seed):
+    rnd = random.Random(seed)
+    values = [_candidate(rnd) for _ in range(2000)]
     got = _eval(spark, is_ip_literal, values)
-    assert got == [_python_is_ip(v) for v in values]
+    mismatches = [(v, g) for v, g in zip(values, got) if g != _python_is_ip(v)]
+    assert not mismatches[:10]
 
 
 def test_ip_written_as_name(spark):
