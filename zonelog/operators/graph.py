@@ -157,7 +157,9 @@ def shortest_cycles(edges: DataFrame) -> DataFrame:
     frontier = rounds.settle(core.select(F.col("cur").alias("src"), F.col("nxt").alias("cur")).distinct())
     found: list[DataFrame] = []
     found_srcs = None
-    visited = frontier
+    # Each level's frontier is written once; the visited pairs are the union
+    # of those tables, so they need no table of their own.
+    levels = [frontier]
     while True:
         hit = frontier.filter(F.col("cur") == F.col("src")).select("src").distinct()
         hit = hit.withColumn("shortest_cycle", F.lit(level))
@@ -168,12 +170,12 @@ def shortest_cycles(edges: DataFrame) -> DataFrame:
             open_rows.join(core, "cur")
             .select("src", F.col("nxt").alias("cur"))
             .distinct()
-            .join(visited, ["src", "cur"], "left_anti")
+            .join(_union_all(levels), ["src", "cur"], "left_anti")
         )
         frontier = rounds.settle(nxt)
         if frontier.isEmpty():
             break
-        visited = rounds.settle(visited.unionByName(frontier))
+        levels.append(frontier)
         level += 1
     return rounds.finish(
         _union_all(found).select(F.col("src").alias("name"), F.col("shortest_cycle").cast("int"))
@@ -206,7 +208,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     least vertex. ``component`` is that least vertex.
     """
     rounds = Rounds(edges.sparkSession, "components")
-    vertices = rounds.settle(
+    vertices = (
         edges.select(F.col("name").alias("vertex"))
         .unionByName(edges.select(F.col("rdata").alias("vertex")))
         .distinct()
