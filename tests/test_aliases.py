@@ -69,3 +69,10 @@ def test_record_chains(spark):
     assert ("s", "s", "s", "s") in got
     for chain in graph.record_chains(recs, mode="all").collect():
         assert all(chain[f"r{i}"].rdata == chain[f"r{i + 1}"].name for i in range(3))
+
+
+def test_repeat_rows_in_blocks(spark):
+    df = spark.createDataFrame([("a", 3), ("b", 7), ("c", 1)], "k string, n long")
+    got = aliases.repeat_rows(df, "n", block=2).groupBy("k").count().collect()
+    assert sorted((r.k, r["count"]) for r in got) == [("a", 3), ("b", 7), ("c", 1)]
+    assert aliases.repeat_rows(df, "n", block=2).columns == ["k"]

@@ -182,6 +182,25 @@ def unpaired_records(keyed: DataFrame) -> DataFrame:
     )
     left = counts.join(w, cond, "left")
     remaining = left.select("side", "key", "record", (F.col("n") - F.coalesce("held", F.lit(0))).alias("n"))
-    return remaining.filter(F.col("n") > 0).select(
-        "side", "key", "record", F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_copy")
-    ).drop("_copy")
+    return repeat_rows(remaining.filter(F.col("n") > 0), "n")
+
+
+def repeat_rows(df: DataFrame, count_col: str, block: int = 1_000_000) -> DataFrame:
+    """Each row ``count_col`` times, without the count column.
+
+    Copies are generated in blocks of at most ``block`` rows, so no task
+    holds more than one block in memory. Rows whose count exceeds one block
+    are first split into block rows that are spread over the tasks, so the
+    copies of one very large group are generated in parallel.
+    """
+    cols = [c for c in df.columns if c != count_col]
+    n = F.col(count_col)
+    small = df.filter(n <= block).select(*cols, F.explode(F.array_repeat(F.lit(0), n.cast("int"))).alias("_c"))
+    blocks = (
+        df.filter(n > block)
+        .select(*cols, n, F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(n / block) - 1)).alias("_b"))
+        .repartition("_b", *cols)
+        .select(*cols, F.least(F.lit(block).cast("long"), n - F.col("_b") * block).alias("_n"))
+    )
+    big = blocks.select(*cols, F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_c"))
+    return small.unionByName(big).drop("_c")
