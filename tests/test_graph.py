@@ -115,3 +115,33 @@ def test_maximal_paths(spark):
     assert ("a;b;c", "no_target") in got and ("a;b;d;a", "cycle") in got and ("s;s", "cycle") in got
     assert all(h.count(";") >= 1 for h, _ in got)
     assert len(got) == len(set(got))
+
+
+def _maximal_paths(edges):
+    adj = {}
+    for a, b in set(edges):
+        adj.setdefault(a, set()).add(b)
+    out = []
+
+    def grow(path):
+        last = path[-1]
+        if last not in adj:
+            out.append((";".join(path), "no_target"))
+            return
+        for t in sorted(adj[last]):
+            if t in path:
+                out.append((";".join(path + [t]), "cycle"))
+            else:
+                grow(path + [t])
+
+    for start in adj:
+        grow([start])
+    return sorted(out)
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.integers(0, 10_000))
+def test_maximal_paths_match_brute_force(spark, seed):
+    edges = _random_graph(seed, n=25, m=30)
+    got = sorted((";".join(r.path), r.ends) for r in graph.maximal_paths(_df(spark, edges)).collect())
+    assert got == _maximal_paths(edges)
