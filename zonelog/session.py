@@ -2,7 +2,14 @@
 
 Jobs only use the DataFrame API, so any session works; these settings make
 the plans the jobs expect likely: adaptive execution with skew-join
-splitting, UTC session time, and Arrow transfer for the few pandas steps.
+splitting and partition coalescing, UTC session time, and the RocksDB state
+store, which keeps large streaming state (such as every delivered line key
+of the log archive) on local disk instead of the executor heap.
+
+For very large inputs, also set ``spark.sql.shuffle.partitions`` high
+enough that each shuffle partition stays near the advisory size (adaptive
+execution merges partitions that come out small, never splits big ones
+except for skewed joins).
 """
 
 from __future__ import annotations
@@ -16,6 +23,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
