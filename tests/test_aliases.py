@@ -76,3 +76,17 @@ def test_repeat_rows_in_blocks(spark):
     got = aliases.repeat_rows(df, "n", block=2).groupBy("k").count().collect()
     assert sorted((r.k, r["count"]) for r in got) == [("a", 3), ("b", 7), ("c", 1)]
     assert aliases.repeat_rows(df, "n", block=2).columns == ["k"]
+
+
+def test_record_chains_all_mode_brute_force(spark):
+    edges = [("a", "b"), ("a2", "b"), ("b", "c"), ("b", "c"), ("c", "d"), ("c", "d2"),
+             ("d", "e"), ("p", "q"), ("q", "c"), ("s", "s")]
+    recs = spark.createDataFrame([(i, n, r) for i, (n, r) in enumerate(edges)], "record_id long, name string, rdata string")
+    got = sorted(tuple(r[f"r{i}"].record_id for i in range(4))
+                 for r in graph.record_chains(recs.select("name", "rdata", "record_id"), mode="all").collect())
+    want = sorted(
+        (i, j, k, m)
+        for i, a in enumerate(edges) for j, b in enumerate(edges) for k, c in enumerate(edges) for m, d in enumerate(edges)
+        if a[1] == b[0] and b[1] == c[0] and c[1] == d[0]
+    )
+    assert got == want

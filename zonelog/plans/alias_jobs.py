@@ -170,3 +170,19 @@ def _typed_edges(records: DataFrame) -> DataFrame:
     from zonelog.operators.dns import linkable
 
     return linkable(records).select("name", "rdata")
+
+
+_TYPED_EDGES = f"SELECT name, rdata FROM dns_records WHERE {_LINKABLE}"
+
+EXTEND_CHAIN_SQL = f"""
+WITH e AS ({_TYPED_EDGES})
+SELECT max(name) AS n0, rdata AS n1, (SELECT min(x.rdata) FROM e x WHERE x.name = e.rdata) AS n2
+FROM e WHERE rdata IN (SELECT name FROM e) GROUP BY rdata"""
+
+ALIAS_CHAINS_SQL = f"""
+WITH e AS ({_TYPED_EDGES}),
+nx AS (SELECT name AS k, min(rdata) AS nxt FROM e GROUP BY name),
+s2 AS (SELECT max(name) AS n0, rdata AS n1 FROM e WHERE rdata IN (SELECT name FROM e) GROUP BY rdata),
+b3 AS (SELECT n0, n1, nxt AS n2 FROM s2 JOIN nx ON n1 = k
+  QUALIFY row_number() OVER (PARTITION BY nxt ORDER BY n0 || chr(59) || n1 || chr(59) || nxt DESC) = 1)
+SELECT n0, n1, n2, nxt AS n3 FROM b3 JOIN nx ON n2 = k"""
