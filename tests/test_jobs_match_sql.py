@@ -1,4 +1,4 @@
-"""Every job with reference SQL beside it returns what the SQL returns."""
+"""Every job with result SQL beside it returns what the SQL returns."""
 
 import importlib
 import os

@@ -1,6 +1,6 @@
-"""Shared DuckDB SQL fragments for the reference SQL beside each job.
+"""Shared DuckDB SQL fragments for the result SQL beside each job.
 
-The reference SQL states what a job returns in plain SQL over the same
+The result SQL states what a job returns in plain SQL over the same
 tables; the test suite runs it in DuckDB and compares it with the Spark job.
 """
 
