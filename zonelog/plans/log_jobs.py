@@ -422,8 +422,11 @@ WHERE referer IS NOT NULL GROUP BY referer"""
 def referer_host_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per referring host: requests naming it and DNS records its name owns.
 
-    Both sides are reduced to one row per host before the join, so the join
-    is one-to-one whatever the skew of the inputs.
+    Hosts are counted first. The host table (one row per host) then meets the
+    DNS names, so only records of referring hosts reach the second count;
+    adaptive execution broadcasts the host table when it is small and shuffles
+    both sides otherwise. Both readings of the host table use the same
+    columns, so Spark computes it once.
     """
     hosts = (
         typed_access_records(_parsed(spark, data_dir))
@@ -432,14 +435,17 @@ def referer_host_records(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("host")
         .agg(F.count(F.lit(1)).alias("requests"))
     )
-    owners = (
-        load_table(spark, data_dir, "dns_records")
-        .filter(F.col("name").endswith("."))
-        .groupBy(F.col("name").alias("owner"))
+    names = load_table(spark, data_dir, "dns_records").select("name").filter(F.col("name").endswith("."))
+    keyed = hosts.withColumn("owner", F.concat("host", F.lit(".")))
+    # A null-safe condition keeps the optimizer from adding a filter to this
+    # reading of the host table only, which would stop the two readings
+    # from sharing one computation.
+    owned = (
+        names.join(keyed, names["name"].eqNullSafe(keyed["owner"]))
+        .groupBy("host", "requests")
         .agg(F.count(F.lit(1)).alias("owned_records"))
     )
-    joined = hosts.join(owners, F.concat(hosts["host"], F.lit(".")) == owners["owner"], "left")
-    return joined.select(
+    return hosts.join(owned, ["host", "requests"], "left").select(
         "host", "requests", F.coalesce(F.col("owned_records"), F.lit(0).cast("long")).alias("owned_records")
     )
 
