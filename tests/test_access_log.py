@@ -124,3 +124,18 @@ def test_sessions_split_hot_client_exactly(spark):
             n += 1
         want.append((ip, n))
     assert got == sorted(want)
+
+
+def test_hour_and_day_are_utc_whatever_the_session_zone(spark):
+    # Times made up for the test: one instant shortly after midnight UTC.
+    df = spark.createDataFrame([(1_700_006_400 + 60,)], "s long").select(
+        F.timestamp_seconds("s").alias("ts"), F.lit("h").alias("ip"), F.lit(200).alias("status"),
+        F.lit(1).cast("long").alias("size"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        hour = weblogs.hourly_request_counts(df).select(F.unix_seconds("hour")).first()[0]
+        day = weblogs.daily_unique_clients(df).select(F.unix_date("day")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert hour == 1_700_006_400 and day == 1_700_006_400 // 86400

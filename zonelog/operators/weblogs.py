@@ -242,11 +242,21 @@ def error_rate_per_uri(records: DataFrame, min_requests: int = 100) -> DataFrame
     )
 
 
+def utc_hour(ts: Column) -> Column:
+    """Start of the UTC hour of an instant, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
+def utc_day(ts: Column) -> Column:
+    """UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def hourly_request_counts(records: DataFrame) -> DataFrame:
     """``hour, requests, server_errors, bytes`` per UTC hour of ts."""
     return (
         records.filter(F.col("ts").isNotNull())
-        .groupBy(F.date_trunc("hour", F.col("ts")).alias("hour"))
+        .groupBy(utc_hour(F.col("ts")).alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("requests"),
             F.count(F.when(F.col("status").between(500, 599), 1)).alias("server_errors"),
@@ -259,7 +269,7 @@ def daily_unique_clients(records: DataFrame) -> DataFrame:
     """``day, clients, requests`` per UTC calendar day of ts."""
     return (
         records.filter(F.col("ts").isNotNull())
-        .groupBy(F.to_date(F.col("ts")).alias("day"))
+        .groupBy(utc_day(F.col("ts")).alias("day"))
         .agg(F.count_distinct("ip").alias("clients"), F.count(F.lit(1)).alias("requests"))
     )
 
