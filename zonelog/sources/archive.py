@@ -12,7 +12,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-_BATCH = re.compile(r"^batch=(\d+)$")
+def _pattern(column: str) -> re.Pattern:
+    return re.compile(rf"^{re.escape(column)}=(\d+)$")
 
 
 def _fs(spark: SparkSession, root: str):
@@ -21,26 +22,29 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the batches under ``root`` that finished writing."""
+def committed_batches(spark: SparkSession, root: str, column: str = "batch") -> list[int]:
+    """Numbers of the ``<column>=<n>`` folders under ``root`` that finished writing."""
     fs, path, jvm = _fs(spark, root)
     if not fs.exists(path):
         return []
+    pattern = _pattern(column)
     out = []
     for status in fs.listStatus(path):
-        m = _BATCH.match(status.getPath().getName())
+        m = pattern.match(status.getPath().getName())
         if m and status.isDirectory():
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 out.append(int(m.group(1)))
     return sorted(out)
 
 
-def read_archive(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
-    """All committed batches as one DataFrame (with a ``batch`` column), or None."""
-    batches = committed_batches(spark, root)
+def read_archive(
+    spark: SparkSession, root: str, schema: str | None = None, column: str = "batch"
+) -> DataFrame | None:
+    """All committed batches as one DataFrame (with a ``column`` column), or None."""
+    batches = committed_batches(spark, root, column)
     if not batches:
         return None
-    paths = [f"{root.rstrip('/')}/batch={b}" for b in batches]
+    paths = [f"{root.rstrip('/')}/{column}={b}" for b in batches]
     reader = spark.read.option("basePath", root)
     if schema:
         reader = reader.schema(schema)

@@ -25,6 +25,7 @@ from zonelog.functions import logline as L
 from zonelog.operators.dns import CNAME
 from zonelog.operators.weblogs import LINE_KEY
 from zonelog.sources.access_log import ACCESS_RECORD_COLUMNS, parse_access_lines, with_log_groups
+from zonelog.sources.archive import read_archive
 from zonelog.sources.dns import parse_dns_lines, wide_line_is_malformed
 
 ARCHIVE_COLUMNS = [*LINE_KEY, *ACCESS_RECORD_COLUMNS]
@@ -58,8 +59,15 @@ def _running_counts(
 
 
 def read_running_counts(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
-    """Latest value of each key written by a running-count query."""
-    changes = spark.read.option("basePath", out).parquet(out)
+    """Latest value of each key written by a running-count query.
+
+    Only batch folders whose write committed are read, so a batch that was
+    cut short (and will be written again when the query restarts) is not
+    seen half-written.
+    """
+    changes = read_archive(spark, out, column="batch_id")
+    if changes is None:
+        raise RuntimeError(f"no committed batches under {out}")
     values = [c for c in changes.columns if c not in (*keys, "batch_id")]
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
