@@ -112,3 +112,30 @@ def test_watermark_drops_lines_for_closed_windows(spark, scratch_dir):
     got = {(str(r.window_start), r.requests) for r in spark.read.parquet(out).collect()}
     assert ("2026-10-01 00:00:00", 1) in got
     assert ("2026-10-01 01:00:00", 1) in got
+
+
+def test_windowed_counts_and_alerts_resume(spark, scratch_dir):
+    from compare import assert_same, duck
+    from zonelog.plans import stream_jobs
+
+    sf = os.path.join(data_root(), "sf0.001")
+    con = duck(sf)
+    src = os.path.join(scratch_dir, "logs")
+    chunks = _split_table("access_log_lines", src, 3, [("received_at", "ascending")])
+    out, ckpt = os.path.join(scratch_dir, "windows"), os.path.join(scratch_dir, "ckpt-w")
+    for i in range(3):
+        _land(chunks, src, i + 1, start=i)
+        _run(jobs.start_windowed_counts(stream_table(spark, src), out, ckpt))
+    got = jobs.read_running_counts(spark, out, ["window_start"]).select("window_start", "requests", "server_errors")
+    assert_same(got, con, stream_jobs.WINDOWED_REQUEST_COUNTS_SQL)
+
+    dsrc = os.path.join(scratch_dir, "dump")
+    dchunks = _split_table("dns_lines", dsrc, 3, [("line_id", "ascending")])
+    aout, ackpt = os.path.join(scratch_dir, "alerts"), os.path.join(scratch_dir, "ckpt-a")
+    for i in range(3):
+        _land(dchunks, dsrc, i + 1, start=i)
+        _run(jobs.start_self_cname_alerts(stream_table(spark, dsrc), aout, ackpt))
+        _run(jobs.start_self_cname_alerts(stream_table(spark, dsrc), aout, ackpt))
+    alerts = spark.read.parquet(aout)
+    assert_same(alerts, con, stream_jobs.STREAMING_SELF_CNAME_ALERTS_SQL)
+    assert alerts.count() == alerts.select("line_id").distinct().count()
