@@ -88,6 +88,39 @@ def name_roles(edges: DataFrame) -> DataFrame:
     )
 
 
+def _third_stage(roles: DataFrame) -> DataFrame:
+    """Stage 3 of pair mode, from the per-name table alone.
+
+    Stage-2 paths are rows of ``roles`` (best alias, name, least target), so
+    one more aggregate finds, per name K, both the greatest path ending at K
+    and K's least target: each row is exploded into its two roles and grouped
+    by K. No join is needed and the input is read once.
+    """
+    linked = F.col("owns") & F.col("best_alias").isNotNull()
+    path = F.struct(
+        F.concat_ws(";", "best_alias", "key", "next").alias("t"),
+        F.col("best_alias").alias("n0"),
+        F.col("key").alias("n1"),
+        F.col("next").alias("n2"),
+    )
+    path_type = "struct<t:string,n0:string,n1:string,n2:string>"
+    as_path = F.when(linked, F.struct(F.col("next").alias("k"), path.alias("p"), F.lit(None).cast("string").alias("x")))
+    as_owner = F.when(
+        F.col("owns"),
+        F.struct(F.col("key").alias("k"), F.lit(None).cast(path_type).alias("p"), F.col("next").alias("x")),
+    )
+    both = (
+        roles.select(F.explode(F.array(as_path, as_owner)).alias("r"))
+        .filter(F.col("r").isNotNull())
+        .groupBy(F.col("r.k").alias("k"))
+        .agg(F.max("r.p").alias("best"), F.min("r.x").alias("x"))
+        .filter(F.col("best").isNotNull() & F.col("x").isNotNull())
+    )
+    return both.select(
+        F.col("best.n0").alias("n0"), F.col("best.n1").alias("n1"), F.col("best.n2").alias("n2"), F.col("x").alias("n3")
+    )
+
+
 def chain_stages(edges: DataFrame, hops: int = 3, mode: str = "pair") -> list[DataFrame]:
     """Alias paths of 1 to ``hops`` hops from ``name, rdata`` edges.
 
@@ -111,8 +144,10 @@ def chain_stages(edges: DataFrame, hops: int = 3, mode: str = "pair") -> list[Da
             stages.append(
                 linked.select(F.col("best_alias").alias("n0"), F.col("key").alias("n1"), F.col("next").alias("n2"))
             )
+        if hops >= 3:
+            stages.append(_third_stage(roles))
         nxt = roles.filter(F.col("owns")).select(F.col("key").alias("_k"), F.col("next").alias("_next"))
-        for k in range(3, hops + 1):
+        for k in range(4, hops + 1):
             prev = stages[-1]
             cols = [f"n{i}" for i in range(k)]
             best = prev.groupBy(F.col(cols[-1]).alias("_k")).agg(
