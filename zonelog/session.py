@@ -24,6 +24,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Merge shuffle partitions up to the advisory size rather than keeping
+    # one per core; on a cluster this avoids many tiny tasks after filters.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
