@@ -154,7 +154,8 @@ def shortest_cycles(edges: DataFrame) -> DataFrame:
         .select(F.col("name").alias("cur"), F.col("rdata").alias("nxt"))
     )
     level = 1
-    frontier = rounds.settle(core.select(F.col("cur").alias("src"), F.col("nxt").alias("cur")).distinct())
+    # The core edges are distinct already, so they are the first level as they stand.
+    frontier = core.select(F.col("cur").alias("src"), F.col("nxt").alias("cur"))
     found: list[DataFrame] = []
     found_srcs = None
     # Each level's frontier is written once; the visited pairs are the union
