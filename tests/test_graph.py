@@ -145,3 +145,12 @@ def test_maximal_paths_match_brute_force(spark, seed):
     edges = _random_graph(seed, n=25, m=30)
     got = sorted((";".join(r.path), r.ends) for r in graph.maximal_paths(_df(spark, edges)).collect())
     assert got == _maximal_paths(edges)
+
+
+def test_empty_graph(spark):
+    empty = spark.createDataFrame([], "name string, rdata string")
+    owners = spark.createDataFrame([], "name string")
+    assert graph.resolve_aliases(empty, owners).count() == 0
+    assert graph.shortest_cycles(empty).count() == 0
+    assert graph.connected_components(empty).count() == 0
+    assert graph.maximal_paths(empty).count() == 0
