@@ -100,3 +100,12 @@ def test_column_adders(spark):
     row = with_status_and_size(with_request_time(with_request_parts(df)), "s", "z").first()
     assert (row.method, row.uri, row.status, row.size) == ("GET", "/x", 200, -1)
     assert row.ts is not None
+
+
+def test_strict_check_names_a_bad_line(spark):
+    import pytest
+
+    with pytest.raises(Exception, match=r"unparseable access log line \((no_match|bad_request)\)"):
+        log_jobs.access_log_check(spark, SF, strict=True).collect()
+    counts = dict(log_jobs.access_log_check(spark, SF).collect())
+    assert counts["ok"] > 0 and sum(counts.values()) == spark.read.parquet(f"{SF}/access_log_lines.parquet").count()
