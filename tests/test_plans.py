@@ -48,3 +48,15 @@ def test_filter_and_columns_reach_the_scan(spark):
 def test_log_grammar_runs_once_per_line(spark):
     plan = _plan(log_jobs.parse_access_log(spark, SF))
     assert plan.count("regexp_replace(line") == 1
+
+
+@pytest.mark.parametrize("job,scans", [
+    (alias_jobs.alias_chain_report, 1),
+    (alias_jobs.unpaired_alias_report, 1),
+    (log_jobs.referer_host_records, 2),
+])
+def test_each_table_is_read_once(spark, job, scans):
+    df = job(spark, SF)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == scans
