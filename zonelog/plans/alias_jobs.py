@@ -18,7 +18,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "dns_records")
 
 
-def _line_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, name, rdata, record`` of wide lines with a name and rdata."""
     lines = load_table(spark, data_dir, "dns_lines").select("line_id", "line")
     return (
@@ -97,7 +97,7 @@ def alias_chain_report(
     Returns the last stage (``n0..n<hops>``). With ``output_dir``, each
     stage is written as ';'-joined lines to ``part1``, ``part2``, ...
     """
-    edges = _line_edges(spark, data_dir).select("name", "rdata")
+    edges = line_edges(spark, data_dir).select("name", "rdata")
     stages = ops.chain_stages(edges, hops=hops, mode=mode)
     if output_dir:
         for i, stage in enumerate(stages, 1):
@@ -128,7 +128,7 @@ def unpaired_alias_report(
 
     With ``output_dir`` the records are written one per line.
     """
-    edges = _line_edges(spark, data_dir)
+    edges = line_edges(spark, data_dir)
     sides = F.explode(F.array(
         F.struct(F.lit(1).alias("side"), F.col("name").alias("key")),
         F.struct(F.lit(2).alias("side"), F.col("rdata").alias("key")),
