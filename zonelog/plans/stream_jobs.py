@@ -22,9 +22,15 @@ from zonelog.streaming import jobs
 from zonelog.streaming.sources import stream_table
 
 
+# Version of the streaming queries' state and output layout. Raise it when a
+# stateful query's plan changes, so that a job starts from fresh state rather
+# than resuming a checkpoint the new plan cannot read.
+STATE_VERSION = 2
+
+
 def _folders(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
     key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
-    base = work_dir(spark, f"streams/{job}/{key}")
+    base = work_dir(spark, f"streams/{job}/v{STATE_VERSION}/{key}")
     return base + "/out", base + "/checkpoint"
 
 

@@ -44,13 +44,10 @@ def _file_sink(
     return _trigger(w.outputMode("append"), trigger).start()
 
 
-def _running_counts(
-    df: DataFrame, keys: Sequence[str], out: str, checkpoint: str, trigger: dict | None
-) -> StreamingQuery:
+def _running_counts(df: DataFrame, out: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{out.rstrip('/')}/batch_id={batch_id}"
-        )
+        # The folder name carries the batch id; readers get it as a column.
+        batch.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
 
     w = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         write_changes
@@ -86,7 +83,7 @@ def start_referer_counts(lines: DataFrame, out: str, checkpoint: str, trigger: d
         .groupBy("referer")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return _running_counts(counts, ["referer"], out, checkpoint, trigger)
+    return _running_counts(counts, out, checkpoint, trigger)
 
 
 def start_log_validation(
@@ -101,7 +98,7 @@ def start_log_validation(
         *LINE_KEY, "line", L.outcome_of(F.col("_groups")).alias("outcome")
     )
     counts = parsed.groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
-    q1 = _running_counts(counts, ["outcome"], counts_out, checkpoint + "/counts", trigger)
+    q1 = _running_counts(counts, counts_out, checkpoint + "/counts", trigger)
     bad = parsed.filter(F.col("outcome") != L.OUTCOME_OK)
     q2 = _file_sink(bad, quarantine_out, checkpoint + "/quarantine", trigger)
     return q1, q2
@@ -146,7 +143,7 @@ def start_windowed_counts(
     counts = requests.groupBy(F.window("ts", window).start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("requests"), _server_error()
     )
-    return _running_counts(counts, ["window_start"], out, checkpoint, trigger)
+    return _running_counts(counts, out, checkpoint, trigger)
 
 
 def start_watermarked_counts(
