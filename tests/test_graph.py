@@ -154,3 +154,10 @@ def test_empty_graph(spark):
     assert graph.shortest_cycles(empty).count() == 0
     assert graph.connected_components(empty).count() == 0
     assert graph.maximal_paths(empty).count() == 0
+
+
+def test_long_cycle_needs_many_levels(spark):
+    ring = [(f"r{i:02d}", f"r{(i + 1) % 12:02d}") for i in range(12)]
+    edges = ring + [("t0", "r00"), ("r05", "x")]
+    got = {r.name: r.shortest_cycle for r in graph.shortest_cycles(_df(spark, edges)).collect()}
+    assert got == {f"r{i:02d}": 12 for i in range(12)}

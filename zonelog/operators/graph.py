@@ -159,7 +159,8 @@ def shortest_cycles(edges: DataFrame) -> DataFrame:
     found: list[DataFrame] = []
     found_srcs = None
     # Each level's frontier is written once; the visited pairs are the union
-    # of those tables, so they need no table of their own.
+    # of those tables. Every few levels the union is written as one table,
+    # so a deep search does not reread a growing list of level tables.
     levels = [frontier]
     while True:
         hit = frontier.filter(F.col("cur") == F.col("src")).select("src").distinct()
@@ -177,6 +178,8 @@ def shortest_cycles(edges: DataFrame) -> DataFrame:
         if frontier.isEmpty():
             break
         levels.append(frontier)
+        if len(levels) > 4:
+            levels = [rounds.settle(_union_all(levels))]
         level += 1
     return rounds.finish(
         _union_all(found).select(F.col("src").alias("name"), F.col("shortest_cycle").cast("int"))
