@@ -107,7 +107,7 @@ def test_sessions_split_hot_client_exactly(spark):
         "ip", F.timestamp_seconds("s").alias("ts")
     )
     got = sorted(
-        (r.ip, r.requests) for r in weblogs.client_sessions(df, slice_seconds=3600).collect()
+        (r.ip, r.requests) for r in weblogs.client_sessions(df, slice_seconds=600).collect()
     )
     # Brute force: walk each client's sorted times.
     want = []

@@ -277,19 +277,20 @@ def daily_unique_clients(records: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ sessions
 
 
-def client_sessions(
-    records: DataFrame, gap_seconds: int = 1800, slice_seconds: int = 3600
-) -> DataFrame:
+def client_sessions(records: DataFrame, gap_seconds: int = 1800, slice_seconds: int = 60) -> DataFrame:
     """``ip, session_start, session_end, requests``.
 
     A new session starts at a request more than ``gap_seconds`` after the
     client's previous one. Requests are first cut into sessions within
-    (ip, time slice) groups, so one very busy client is spread over many
-    tasks; the pieces are then stitched across slice boundaries with a window
-    over the per-slice pieces only, which are few per client.
+    (ip, time slice) groups of ``slice_seconds``, so a group holds one
+    client's requests of one minute: its size is bounded by a request rate,
+    not by the data size, and a very busy client is spread over as many
+    tasks as it has active minutes. The pieces are then stitched across
+    slice edges with a window over the pieces only (at most one per active
+    slice and session).
     """
     rows = records.filter(F.col("ts").isNotNull()).select(
-        "ip", "ts", F.floor(F.unix_seconds(F.col("ts")) / slice_seconds).alias("slice")
+        "ip", "ts", F.floor(F.unix_micros(F.col("ts")) / (slice_seconds * 1_000_000)).alias("slice")
     )
     w = Window.partitionBy("ip", "slice").orderBy("ts")
     gap = F.unix_micros(F.col("ts")) - F.unix_micros(F.lag("ts").over(w))
