@@ -62,13 +62,13 @@ def test_log_archive_and_validation_resume(spark, scratch_dir, log_chunks):
         _land(chunks, src, upto, start=landed)
         landed = upto
         _run(jobs.start_log_archive(stream_table(spark, src), out, ckpt + "/a"))
-        _run(jobs.start_log_validation(stream_table(spark, src), counts, quarantine, ckpt + "/v"))
+        _run(jobs.start_log_validation(stream_table(spark, src, max_files_per_trigger=1), counts, quarantine, ckpt + "/v"))
     sf = os.path.join(data_root(), "sf0.001")
     archived = spark.read.parquet(out).filter("kind = 'record'").select(*jobs.ARCHIVE_COLUMNS)
     assert spark_rows(archived) == spark_rows(log_jobs.access_log_ingest(spark, sf))
-    got = spark_rows(jobs.read_running_counts(spark, counts, ["outcome"]).select("outcome", "n"))
+    got = spark_rows(jobs.read_outcome_counts(spark, counts))
     assert got == spark_rows(log_jobs.access_log_check(spark, sf))
-    bad = spark.read.parquet(quarantine)
+    bad = jobs.read_quarantine(spark, quarantine)
     assert bad.count() == sum(n for o, n in got if o != "ok")
 
 

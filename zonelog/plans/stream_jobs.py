@@ -25,7 +25,7 @@ from zonelog.streaming.sources import stream_table
 # Version of the streaming queries' state and output layout. Raise it when a
 # stateful query's plan changes, so that a job starts from fresh state rather
 # than resuming a checkpoint the new plan cannot read.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def _folders(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
@@ -55,17 +55,17 @@ def streaming_referer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome counts of arriving lines; bad lines go to a quarantine sink."""
     out, ckpt = _folders(spark, "log_validation", data_dir)
-    _finish(*jobs.start_log_validation(
+    _finish(jobs.start_log_validation(
         _lines(spark, data_dir, "access_log_lines"), out + "/counts", out + "/quarantine", ckpt
     ))
-    return jobs.read_running_counts(spark, out + "/counts", ["outcome"]).select("outcome", "n")
+    return jobs.read_outcome_counts(spark, out + "/counts")
 
 
 def streaming_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines set aside by ``streaming_log_validation``."""
     out, _ = _folders(spark, "log_validation", data_dir)
     streaming_log_validation(spark, data_dir)
-    return spark.read.parquet(out + "/quarantine")
+    return jobs.read_quarantine(spark, out + "/quarantine")
 
 
 def streaming_dns_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,10 @@ the same checkpoint folder resumes from the saved progress:
 - running counts keep their totals in the state store and write the rows
   that changed in each micro-batch to ``<out>/batch_id=<n>``, replacing that
   folder if the batch runs again, so a replay cannot count twice.
-  ``read_running_counts`` takes the latest row per key.
+  ``read_running_counts`` takes the latest row per key;
+- log validation needs no state: each micro-batch writes its own outcome
+  counts and quarantined lines under its batch id, and the counts are added
+  up when read.
 """
 
 from __future__ import annotations
@@ -88,20 +91,48 @@ def start_referer_counts(lines: DataFrame, out: str, checkpoint: str, trigger: d
 
 def start_log_validation(
     lines: DataFrame, counts_out: str, quarantine_out: str, checkpoint: str, trigger: dict | None = None
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Running outcome counts, and bad lines set aside as they arrive.
+) -> StreamingQuery:
+    """Outcome counts of arriving lines, and bad lines set aside as they arrive.
 
-    Two queries share the source: one keeps the counts, the other appends
-    the no_match and bad_request lines to a quarantine file sink.
+    One query reads the source. Each micro-batch writes its no_match and
+    bad_request lines to ``quarantine_out/batch_id=<n>`` and its count per
+    outcome to ``counts_out/batch_id=<n>``, replacing both folders if the
+    batch runs again. ``read_outcome_counts`` adds the batch counts up.
     """
     parsed = with_log_groups(lines.select(*LINE_KEY, "line")).select(
         *LINE_KEY, "line", L.outcome_of(F.col("_groups")).alias("outcome")
     )
-    counts = parsed.groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
-    q1 = _running_counts(counts, counts_out, checkpoint + "/counts", trigger)
-    bad = parsed.filter(F.col("outcome") != L.OUTCOME_OK)
-    q2 = _file_sink(bad, quarantine_out, checkpoint + "/quarantine", trigger)
-    return q1, q2
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            batch.filter(F.col("outcome") != L.OUTCOME_OK).write.mode("overwrite").parquet(
+                f"{quarantine_out.rstrip('/')}/batch_id={batch_id}"
+            )
+            batch.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
+                f"{counts_out.rstrip('/')}/batch_id={batch_id}"
+            )
+        finally:
+            batch.unpersist()
+
+    w = parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    return _trigger(w, trigger).start()
+
+
+def read_outcome_counts(spark: SparkSession, counts_out: str) -> DataFrame:
+    """``outcome, n`` summed over the committed batches of ``start_log_validation``."""
+    batches = read_archive(spark, counts_out, column="batch_id")
+    if batches is None:
+        raise RuntimeError(f"no committed batches under {counts_out}")
+    return batches.groupBy("outcome").agg(F.sum("n").cast("long").alias("n"))
+
+
+def read_quarantine(spark: SparkSession, quarantine_out: str) -> DataFrame:
+    """Lines set aside by ``start_log_validation`` in committed batches."""
+    batches = read_archive(spark, quarantine_out, column="batch_id")
+    if batches is None:
+        raise RuntimeError(f"no committed batches under {quarantine_out}")
+    return batches.drop("batch_id")
 
 
 def start_log_archive(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
