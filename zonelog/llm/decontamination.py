@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelog.llm.tables import document_key, stored
+from zonelog.llm.tables import document_key, passes, sieve, sieve_slots, stored
 from zonelog.llm.text import ALPHANUMERIC, blocks, grams, utf8, word_hashes, words
 from zonelog.sources.tables import load_table
 
@@ -59,11 +59,6 @@ def gram_at(hashes: np.ndarray, start: np.ndarray, n: int) -> np.ndarray:
     return grams(hashes[start[:, None] + np.arange(n)].T, n)[0]
 
 
-def _slots(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    mask = np.uint64((1 << bits) - 1)
-    return hashes & mask, (hashes >> np.uint64(64 - bits)) & mask
-
-
 def _benchmark_windows(window: int, gram: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
@@ -82,7 +77,7 @@ def _benchmark_windows(window: int, gram: int, bits: int):
                 found.append(runs)
                 lengths.append(np.full(len(runs), length, np.int32))
                 items.append(np.full(len(runs), i))
-                slots = np.concatenate(_slots(np.concatenate([runs, marks]), bits))
+                slots = np.concatenate(sieve_slots(np.concatenate([runs, marks]), bits))
                 kept += [slots.astype(np.int64)] + [slots[:0].astype(np.int64)] * (len(runs) - 1)
             if found:
                 yield pa.RecordBatch.from_arrays(
@@ -98,20 +93,14 @@ def _benchmark_windows(window: int, gram: int, bits: int):
     return run
 
 
-def _document_hits(window: int, gram: int, bits: int, short: list[int], sieve):
-    def possible(hashes: np.ndarray) -> np.ndarray:
-        out = np.ones(len(hashes), bool)
-        for slot in _slots(hashes, bits):
-            out &= (sieve.value[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
-        return out
-
+def _document_hits(window: int, gram: int, short: list[int], held):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             data, starts = utf8(batch.column("text"))
             begin, end, first = words(data, starts, ALPHANUMERIC)
             hashes = word_hashes(data, begin, end)
             marks = fingerprints(hashes, first, gram, window)
-            marks = marks[possible(gram_at(hashes, marks, gram))]
+            marks = marks[passes(held.value, gram_at(hashes, marks, gram))]
             around = (marks[:, None] - np.arange(window - gram + 1)).ravel()
             hits = []
             for length, start in [(window, np.unique(around))] + [
@@ -122,7 +111,7 @@ def _document_hits(window: int, gram: int, bits: int, short: list[int], sieve):
                 inside = start + length <= first[row + 1] if len(start) else start < 0
                 start, row = start[inside], row[inside]
                 found = gram_at(hashes, start, length) if length == window else grams(hashes, length)[start]
-                there = possible(found)
+                there = passes(held.value, found)
                 hits.append((row[there], start[there], np.full(there.sum(), length), found[there]))
             row, start, length, found = (np.concatenate(x) for x in zip(*hits, strict=True))
             order = np.argsort(row, kind="stable")
@@ -178,22 +167,15 @@ def benchmark_hits(
         ),
         "benchmark-windows",
     )
-    slots = known.select(F.explode("slots").alias("slot"))
-    cells = slots.groupBy(F.shiftright("slot", 6).alias("cell")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")
-    )
-    sieve = np.zeros(1 << (filter_bits - 6), np.uint64)
-    for part in cells.toArrow().to_batches():
-        sieve[part.column("cell").to_numpy()] = part.column("bits").to_numpy().view(np.uint64)
+    held = sieve(known.select(F.explode("slots").alias("slot")), filter_bits)
     short = known.where(F.col("length") < window).select("length").distinct().collect()
     found = stored(
         docs.select("doc_id", "text", document_key().alias("key")).mapInArrow(
             _document_hits(
                 window,
                 gram,
-                filter_bits,
                 sorted(r.length for r in short),
-                docs.sparkSession.sparkContext.broadcast(sieve),
+                docs.sparkSession.sparkContext.broadcast(held),
             ),
             f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, key bigint, n_words bigint, hits {HITS}",
         ),

@@ -89,19 +89,32 @@ def words(
     return begin, np.flatnonzero(ends) + 1, np.searchsorted(begin, starts)
 
 
+def run_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run ``values[begin:end]``, wherever it stands."""
+    size = len(values)
+    sums = np.zeros(size + 1, np.uint64)
+    np.cumsum(values * np.cumprod(np.full(size, _BASE)), out=sums[1:])
+    back = np.cumprod(np.full(size + 1, _BASE_INVERSE))
+    return mixed((sums[end] - sums[begin]) * back[begin] + (end - begin).astype(np.uint64))
+
+
+def gapped_hashes(values: np.ndarray) -> np.ndarray:
+    """The ``run_hashes`` value of ``values`` without each one of its items."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * np.cumprod(np.full(len(values), _BASE)), out=sums[1:])
+    rest = sums[:-1] + (sums[-1] - sums[1:]) * _BASE_INVERSE
+    return mixed(rest * _BASE_INVERSE + np.uint64(len(values) - 1))
+
+
 def word_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word, with A to Z taken as a to z."""
     out = np.empty(len(begin), np.uint64)
     at = 0
     while at < len(begin):
         upto = max(at + 1, int(np.searchsorted(end, begin[at] + BLOCK_BYTES, "right")))
-        low, size = begin[at], int(end[upto - 1] - begin[at])
-        power = np.cumprod(np.full(size, _BASE))
-        sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(_LOWERED_CODES[data[low : low + size]] * power, out=sums[1:])
-        back = np.cumprod(np.full(size, _BASE_INVERSE))
-        b, e = begin[at:upto] - low, end[at:upto] - low
-        out[at:upto] = mixed((sums[e] - sums[b]) * back[b] + (e - b).astype(np.uint64))
+        low = begin[at]
+        codes = _LOWERED_CODES[data[low : end[upto - 1]]]
+        out[at:upto] = run_hashes(codes, begin[at:upto] - low, end[at:upto] - low)
         at = upto
     return out
 
