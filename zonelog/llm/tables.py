@@ -94,3 +94,9 @@ def unpacked(column: pa.Array) -> pa.Array:
     """The texts that ``texts_of`` compressed."""
     reader = zstandard.ZstdDecompressor()
     return pa.array([reader.decompress(x.as_buffer()).decode() for x in column], pa.string())
+
+
+def held_out(id_col: str = "doc_id") -> Column:
+    """Whether a document is kept from learning: one id in three, by checksum."""
+    digits = F.coalesce(F.col(id_col).cast("string"), F.lit(""))
+    return F.crc32(digits.cast("binary")) % 3 == 1
