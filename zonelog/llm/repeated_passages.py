@@ -13,6 +13,9 @@ lengths of their common prefixes. Because texts are aligned, only suffixes at
 the same column can repeat each other and one round is linear in the texts.
 Stacks stream through a task in the order of Spark's sorted shuffle files.
 
+Texts around an anchor that are equal as a whole are settled by hash before
+that, so only different ones are sorted.
+
 Anchors with very many texts are split over several stacks. What is first in
 its stack is then compared between stacks by window hash.
 """
@@ -72,23 +75,65 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def _anchor_rows(length: int, held=None):
-    """``anchor`` of every text, or with a filter ``anchor, key, spot, ahead, behind`` of those in it."""
+def _anchor_hashes(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            data, starts = utf8(batch.column("text"))
+            found = [anchors(data[a:b], length)[0] for a, b in zip(starts[:-1], starts[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["anchor"])
+
+    return run
+
+
+def _text_ranks(table: pa.Table | pa.RecordBatch, *more: str) -> np.ndarray:
+    """Each row's rank by doc_id (nulls last), key and ``more``."""
+    order = pc.sort_indices(table, [(x, "ascending") for x in ("doc_id", "key", *more)]).to_numpy()
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.arange(len(order))
+    return ranks
+
+
+def _cut_hashes(length: int, held):
+    """The texts around shared anchors, as places and hashes.
+
+    Of equal ones in a block, only the first is left to compare. The others are
+    repeated as a whole; they come as joined spans ``start`` to ``end``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
+            _, once = np.unique(batch.column("key").to_numpy(), return_index=True)
+            batch = batch.take(pa.array(once))  # a repeated row doesn't repeat itself
             data, starts = utf8(batch.column("text"))
             rows = [anchors(data[a:b], length) for a, b in zip(starts[:-1], starts[1:], strict=True)]
-            count = [len(x[0]) for x in rows]
-            hashes, spot, first, last = (np.concatenate(x) for x in zip(*rows, strict=True))
-            if held is None:
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["anchor"])
-                continue
-            keep = passes(held.value, hashes)
-            keys = np.repeat(batch.column("key").to_numpy(), count)
-            columns = (hashes.view(np.int64), keys, spot, (spot - first).astype(np.int16), (spot - last).astype(np.int16))
+            text = np.repeat(np.arange(len(rows)), [len(x[0]) for x in rows])
+            anchor, spot, first, last = (np.concatenate(x) for x in zip(*rows, strict=True))
+            keep = passes(held.value, anchor)
+            anchor, spot, first, last, text = (x[keep] for x in (anchor, spot, first, last, text))
+            cut = run_hashes(_CODES[data], starts[text] + first, starts[text] + last + length)
+            order = np.lexsort([spot, _text_ranks(batch)[text], cut])
+            again = np.zeros(len(cut), bool)
+            again[order[1:]] = cut[order[1:]] == cut[order[:-1]]
+            gone, left = np.flatnonzero(again), np.flatnonzero(~again)
+            start, end = first[gone], last[gone] + length
+            new = np.append(True, (text[gone][1:] != text[gone][:-1]) | (start[1:] > end[:-1]))[: len(gone)]
+            begins = np.flatnonzero(new)
+            ends = np.append(begins[1:], len(gone))[: len(begins)] - 1
+            row = pa.array(np.concatenate([text[left], text[gone][begins]]))
+            none = np.arange(len(row)) >= len(left)
+            rest = np.zeros(len(begins), np.int64)
+            column = lambda x, y, mask: pa.array(np.concatenate([x, y]).astype(np.int64), mask=mask)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x[keep]) for x in columns], ["anchor", "key", "spot", "ahead", "behind"]
+                [
+                    batch.column("doc_id").take(row),
+                    batch.column("key").take(row),
+                    column(anchor[left].view(np.int64), rest, none),
+                    column(cut[left].view(np.int64), rest, none),
+                    column(spot[left], rest, none),
+                    column(first[left], start[begins], None),
+                    column(last[left] + length, end[ends], None),
+                ],
+                ["doc_id", "key", "anchor", "cut", "spot", "start", "end"],
             )
 
     return run
@@ -100,27 +145,23 @@ def _anchor_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(slots).view(np.int64))], ["slot"])
 
 
-def _cut_texts(length: int):
+def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes around each anchor, from its first window to the end of its last."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = zstandard.ZstdDecompressor()
-        for batch in batches:
-            packed, places = batch.column("packed"), batch.column("places")
-            for i in range(batch.num_rows):
-                text = reader.decompress(packed[i].as_buffer())
-                own = places[i].values
-                spot, ahead, behind = (own.field(x).to_numpy() for x in ("spot", "ahead", "behind"))
-                cut = [text[s - a : s - b + length] for s, a, b in zip(spot, ahead, behind, strict=True)]
-                same = pa.array(np.full(len(own), i))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(same), batch.column("key").take(same)]
-                    + [own.field(x) for x in ("anchor", "stack", "stacks", "spot", "ahead", "behind")]
-                    + [pa.array(cut, pa.binary())],
-                    ["doc_id", "key", "anchor", "stack", "stacks", "spot", "ahead", "behind", "cut"],
-                )
-
-    return run
+    reader = zstandard.ZstdDecompressor()
+    for batch in batches:
+        packed, places = batch.column("packed"), batch.column("places")
+        for i in range(batch.num_rows):
+            text = reader.decompress(packed[i].as_buffer())
+            own = places[i].values
+            start, end = (own.field(x).to_pylist() for x in ("start", "end"))
+            cut = [text[a:b] for a, b in zip(start, end, strict=True)]
+            same = pa.array(np.full(len(own), i))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(same), batch.column("key").take(same)]
+                + [own.field(x) for x in ("anchor", "stack", "stacks", "spot", "start")]
+                + [pa.array(cut, pa.binary())],
+                ["doc_id", "key", "anchor", "stack", "stacks", "spot", "start", "cut"],
+            )
 
 
 def repeated_windows(
@@ -187,17 +228,15 @@ def _judge_stacks(length: int):
             cut = table.column("cut").chunk(0)
             size = np.diff(np.frombuffer(cut.buffers()[1], np.int32)[cut.offset : cut.offset + len(cut) + 1])
             data = np.frombuffer(b"".join(cut.to_pylist()), np.uint8)
-            spot, ahead, behind = (table.column(x).to_numpy().astype(np.int64) for x in ("spot", "ahead", "behind"))
+            spot, begin = (table.column(x).to_numpy() for x in ("spot", "start"))
+            ahead, behind = spot - begin, spot - begin - size + length
             row = np.repeat(np.arange(len(size)), size)
             columns = np.zeros((len(size), width - 1 + length), np.uint8)
             columns[row, np.arange(len(data)) - np.repeat(np.cumsum(size) - size, size) + (width - 1 - ahead)[row]] = data
             start = np.arange(width)
             inside = (start >= (width - 1 - ahead)[:, None]) & (start <= (width - 1 - behind)[:, None])
             # Stacks of one anchor can share a block, so rows aren't in the order of their texts.
-            order = pc.sort_indices(table, [(x, "ascending") for x in ("doc_id", "key", "spot")])
-            place = np.empty(len(size), np.int64)
-            place[order.to_numpy()] = np.arange(len(size))
-            later, first = repeated_windows(columns, inside, place, length)
+            later, first = repeated_windows(columns, inside, _text_ranks(table, "spot"), length)
             base = spot - width + 1
             steps = np.diff(np.pad(later, ((0, 0), (1, 1))).astype(np.int8), axis=1)
             (on, begin), (_, end) = np.nonzero(steps == 1), np.nonzero(steps == -1)
@@ -233,30 +272,40 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     texts = docs.select("doc_id", "text", document_key().alias("key"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     shared = stored(
-        texts.select("text").mapInArrow(_anchor_rows(length), "anchor bigint").groupBy("anchor").count().where("count > 1"),
+        texts.select("text").mapInArrow(_anchor_hashes(length), "anchor bigint").groupBy("anchor").count().where("count > 1").select("anchor"),
         "shared-anchors",
     )
     held = docs.sparkSession.sparkContext.broadcast(sieve(shared.mapInArrow(_anchor_slots, "slot bigint"), FILTER_BITS))
-    places = texts.select("key", "text").mapInArrow(
-        _anchor_rows(length, held), "anchor bigint, key bigint, spot bigint, ahead smallint, behind smallint"
+    fields = f"doc_id {kind}, key bigint, anchor bigint, cut bigint, spot bigint, start bigint, end bigint"
+    places = stored(texts.mapInArrow(_cut_hashes(length, held), fields), "anchor-places")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "start", "spot", "end")
+    # Equal texts around an anchor: all but the first are repeated as a whole.
+    cuts = stored(
+        places.where("anchor is not null").groupBy("anchor", "cut").agg(F.min(place).alias("first"), F.max(place).alias("last")),
+        "distinct-cuts",
     )
-    stacks = F.ceil(F.col("count") / STACK_ROWS).cast("int")
-    places = stored(
-        places.join(shared, "anchor").withColumn("stacks", stacks)
-        .withColumn("stack", F.pmod(F.xxhash64("key", "spot"), "stacks").cast("int")).drop("count"),
-        "anchor-places",
+    several = cuts.where("first < last").select("anchor", "cut", "first")
+    whole = places.join(several, ["anchor", "cut"]).where(place > F.col("first")).select("key", "start", "end")
+    # Different texts around one anchor can still share some windows.
+    stacks = stored(
+        cuts.groupBy("anchor").agg(F.ceil(F.count("*") / STACK_ROWS).cast("int").alias("stacks"), F.count("*").alias("n"))
+        .where("n > 1").select("anchor", "stacks"),
+        "anchor-stacks",
     )
-    per_text = places.distinct().groupBy("key").agg(
-        F.collect_list(F.struct("anchor", "stack", "stacks", "spot", "ahead", "behind")).alias("places")
+    stack = F.pmod(F.xxhash64("cut"), "stacks").cast("int").alias("stack")
+    per_text = stored(
+        cuts.join(stacks, "anchor").select("first.*", "anchor", stack, "stacks").groupBy("doc_id", "key").agg(
+            F.collect_list(F.struct("anchor", "stack", "stacks", "spot", "start", "end")).alias("places")
+        ),
+        "texts-to-compare",
     )
-    ids = texts.select("doc_id", "key").distinct()
-    found = texts_of(texts, places.select("key").distinct()).join(per_text, "key").join(ids, "key")
-    cuts = found.select("doc_id", "key", "packed", "places").mapInArrow(
-        _cut_texts(length),
-        f"doc_id {kind}, key bigint, anchor bigint, stack int, stacks int, spot bigint, ahead smallint, behind smallint, cut binary",
+    found = texts_of(texts, per_text.select("key")).join(per_text, "key")
+    around = found.select("doc_id", "key", "packed", "places").mapInArrow(
+        _cut_texts,
+        f"doc_id {kind}, key bigint, anchor bigint, stack int, stacks int, spot bigint, start bigint, cut binary",
     )
     judged = stored(
-        cuts.repartition("anchor", "stack")
+        around.repartition("anchor", "stack")
         .sortWithinPartitions("anchor", "stack")
         .mapInArrow(_judge_stacks(length), f"doc_id {kind}, key bigint, start bigint, end bigint, window bigint"),
         "judged-windows",
@@ -267,7 +316,8 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
         split.groupBy("window").agg(F.min(place).alias("least"), F.count("*").alias("n")).where("n > 1"), "first-windows"
     )
     across = split.join(least, "window").where(place > F.col("least")).select("key", "start", "end")
-    spans = judged.where("window is null").select("key", "start", "end").union(across)
+    done = places.where("anchor is null").select("key", "start", "end")
+    spans = done.union(whole).union(judged.where("window is null").select("key", "start", "end")).union(across)
     return spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
