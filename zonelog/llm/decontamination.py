@@ -236,8 +236,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without those that ``contamination_report`` calls contaminated."""
-    bad = benchmark_hits(docs, benchmark).where(_is_contaminated()).select("key").distinct()
-    keyed = docs.withColumn("__document_key", document_key())
-    return keyed.join(
-        bad, F.col("__document_key") == F.col("key"), "left_anti"
-    ).select(*[F.col(f"`{c}`") for c in docs.columns])
+    bad = benchmark_hits(docs, benchmark).where(_is_contaminated())
+    bad = bad.select(F.col("key").alias("__document_key")).distinct()
+    kept = docs.withColumn("__document_key", document_key()).join(bad, "__document_key", "left_anti")
+    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
