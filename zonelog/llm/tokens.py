@@ -27,8 +27,8 @@ from zonelog.sources.tables import load_table
 #: How the public byte-level vocabularies cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_BYTES = 8 << 20
-KEPT_WORDS = 200_000
+BLOCK_BYTES = 4 << 20
+KEPT_WORDS = 100_000
 
 # A pair's rank, place and sizes share one number, so one minimum finds the pair to merge.
 ENCODE_SQL = """
@@ -88,7 +88,7 @@ class Coder:
             if token[:i] in ranks and token[i:] in ranks
         ]
         pair, merged = zip(*pairs, strict=True) if pairs else ((), ())
-        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         tables = {
             "merges": {"pair": pa.array(pair, pa.int64()), "merged": pa.array(merged, pa.int64())},
             "pieces": {
