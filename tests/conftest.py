@@ -8,10 +8,10 @@ from pyspark.sql import SparkSession
 _ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if _ROOT not in sys.path:
     sys.path.insert(0, _ROOT)
+# Python workers import the library too, wherever the tests are started.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [_ROOT, os.environ.get("PYTHONPATH")]))
 
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from table_sets import data_root
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +28,7 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.environment["PYTHONPATH"] = os.environ["PYTHONPATH"]
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     yield session

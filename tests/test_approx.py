@@ -3,7 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_sets import data_root
 from zonelog.functions.names import domain_level, is_ip_literal
 from zonelog.plans import dns_jobs, log_jobs
 

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from table_sets import data_root
 from zonelog.__main__ import find_job, main
 
 

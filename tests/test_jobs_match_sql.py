@@ -6,7 +6,7 @@ import os
 import pytest
 
 from compare import assert_same, duck
-from conftest import data_root
+from table_sets import data_root
 
 MODULES = ["dns_jobs", "dump_jobs", "alias_jobs", "graph_jobs", "log_jobs", "stream_jobs"]
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_sets import data_root
 from zonelog.plans import alias_jobs, dns_jobs, graph_jobs, log_jobs
 
 

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import spark_rows
-from conftest import data_root
+from table_sets import data_root
 from zonelog.plans import dump_jobs, log_jobs
 from zonelog.streaming import jobs
 from zonelog.streaming.sources import stream_table

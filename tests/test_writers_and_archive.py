@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_sets import data_root
 from zonelog.plans import alias_jobs, dns_jobs, dump_jobs, log_jobs
 from zonelog.sources.archive import append_batch, committed_batches, read_archive
 from zonelog.sources.sinks import write_counts, write_records
