@@ -104,7 +104,9 @@ def request_has_uri(request: Column) -> Column:
 
 def request_time(text: Column) -> Column:
     """Strict 'dd/MMM/yyyy:HH:mm:ss Z' parse to an instant; null on failure."""
-    return F.try_to_timestamp(text, F.lit(LOG_TIME_FORMAT))
+    # The format alone would also take years with a sign or more digits.
+    shaped = text.rlike(r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z")
+    return F.when(shaped, F.try_to_timestamp(text, F.lit(LOG_TIME_FORMAT)))
 
 
 def status_code(text: Column) -> Column:

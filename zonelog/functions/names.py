@@ -87,6 +87,6 @@ def url_host(c: Column) -> Column:
     ':' or the end. Null when there is no '://' or the host is empty.
     """
     start = F.instr(c, "://")
-    tail = F.substring(c, start + F.lit(3), F.lit(1 << 30))
+    tail = F.substr(c, start + F.lit(3))
     host = F.lower(F.regexp_extract(tail, r"^([^/?#:]*)", 1))
     return F.when((start > 0) & (host != ""), host)

@@ -42,7 +42,7 @@ def alias_target_join_all(records: DataFrame) -> DataFrame:
 def linked_aliases(records: DataFrame) -> DataFrame:
     """``n0, n1``: for each target that also owns a record, its greatest alias."""
     recs = linkable(records).select("name", "rdata")
-    owners = recs.select(F.col("name").alias("n1"))
+    owners = recs.select(F.col("name").alias("n1")).distinct()
     best = recs.groupBy(F.col("rdata").alias("n1")).agg(F.max("name").alias("n0"))
     return best.join(owners, "n1", "left_semi").select("n0", "n1")
 

@@ -282,7 +282,8 @@ def cname_conflicts(df: DataFrame) -> DataFrame:
 def dangling_cnames(df: DataFrame) -> DataFrame:
     """``record_id, name, rdata`` of CNAMEs whose target owns no record."""
     candidates = linkable(filter_record_type(df)).select("record_id", "name", "rdata")
-    owners = df.select(F.col("name").alias("rdata")).filter(F.col("rdata").isNotNull()).distinct()
+    # Without a distinct, both sides are plain shuffles and a hot target can be split.
+    owners = df.select(F.col("name").alias("rdata")).filter(F.col("rdata").isNotNull())
     return candidates.join(owners, "rdata", "left_anti").select("record_id", "name", "rdata")
 
 
@@ -306,7 +307,7 @@ def dns_quality_report(df: DataFrame) -> DataFrame:
     """
 
     def count_if(cond: Column) -> Column:
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+        return F.count(F.when(cond, 1))
 
     aggs = [F.count(F.lit(1)).alias("rows")]
     out_of_range = {

@@ -109,7 +109,9 @@ def resolve_aliases(
         if frontier.isEmpty():
             break
     finished = _union_all(done)
-    owned = owners.select(F.col("name").alias("terminal")).distinct().withColumn("_owned", F.lit(True))
+    # Written first, so that a terminal shared by very many names can be split.
+    owned = rounds.settle(owners.select(F.col("name").alias("terminal")).distinct())
+    owned = owned.withColumn("_owned", F.lit(True))
     result = finished.select(
         F.col("start").alias("name"),
         F.when(F.col("state") == "end", F.col("cur")).alias("terminal"),
@@ -221,13 +223,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         # Large star: attach every larger neighbour of u to u's least neighbour.
         nb = _both_ways(e)
-        m = nb.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        # Least neighbours are written first, so that a large centre can be split.
+        m = rounds.settle(nb.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
         large = rounds.settle(
             _normalise(nb.filter(F.col("v") > F.col("u")).join(m, "u").select("v", "m"), "v", "m")
         )
         # Small star: attach u and its smaller neighbours to the least of them.
         nb2 = _both_ways(large).filter(F.col("v") <= F.col("u"))
-        m2 = nb2.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        m2 = rounds.settle(nb2.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
         small = _normalise(
             nb2.join(m2, "u").select("v", "m").unionByName(m2.select(F.col("u").alias("v"), "m")),
             "v",
@@ -241,8 +244,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if leaves_twice.unionByName(centre_leaf).isEmpty():
             break
     labelled = vertices.join(e.select(F.col("hi").alias("vertex"), F.col("lo").alias("c")), "vertex", "left")
-    labelled = labelled.select("vertex", F.coalesce("c", "vertex").alias("component"))
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    labelled = rounds.settle(labelled.select("vertex", F.coalesce("c", "vertex").alias("component")))
+    sizes = rounds.settle(labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
     return rounds.finish(labelled.join(sizes, "component").select("vertex", "component", "size"))
 
 

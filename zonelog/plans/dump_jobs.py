@@ -61,7 +61,8 @@ def dns_dump_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
             ),
         )
         write_table(labelled, output_dir, partition_by=["quality"])
-        return spark.read.parquet(output_dir).filter(F.col("quality") == "good").select(*TYPED_COLUMNS)
+        written = spark.read.schema(labelled.schema).parquet(output_dir)
+        return written.filter(F.col("quality") == "good").select(*TYPED_COLUMNS)
     return good
 
 

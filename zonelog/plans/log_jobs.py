@@ -238,7 +238,7 @@ def access_log_ingest(
     if archive_dir is None:
         parsed = parse_access_lines(delivered)
         return typed_access_records(parsed, keep=("log_file", "byte_offset"))
-    done = read_archive(spark, archive_dir)
+    done = read_archive(spark, archive_dir, schema="log_file string, byte_offset bigint")
     if done is not None:
         delivered = delivered.join(done.select(*ops.LINE_KEY), ops.LINE_KEY, "left_anti")
     parsed = parse_access_lines(delivered)
@@ -249,7 +249,7 @@ def access_log_ingest(
         F.when(F.col("outcome") == "ok", F.lit("record")).otherwise(F.lit("quarantine")).alias("kind"),
     )
     append_batch(batch, archive_dir, partition_by=("kind",))
-    archived = read_archive(spark, archive_dir)
+    archived = read_archive(spark, archive_dir, schema=batch.schema)
     return archived.filter(F.col("kind") == "record").select(*KEYED_COLUMNS)
 
 

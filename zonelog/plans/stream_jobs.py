@@ -71,15 +71,17 @@ def streaming_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_dns_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed records of the good wide dump lines, ingested as a stream."""
     out, ckpt = _folders(spark, "dns_ingest", data_dir)
-    _finish(jobs.start_dns_ingest(_lines(spark, data_dir, "dns_lines"), out, ckpt))
-    return spark.read.parquet(out).filter(F.col("quality") == "good").drop("quality")
+    lines = _lines(spark, data_dir, "dns_lines")
+    _finish(jobs.start_dns_ingest(lines, out, ckpt))
+    return spark.read.schema(jobs.dump_rows(lines).schema).parquet(out).filter(F.col("quality") == "good").drop("quality")
 
 
 def streaming_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of ok delivered lines, one row per (log_file, byte_offset)."""
     out, ckpt = _folders(spark, "log_archive", data_dir)
-    _finish(jobs.start_log_archive(_lines(spark, data_dir, "access_log_lines"), out, ckpt))
-    return spark.read.parquet(out).filter(F.col("kind") == "record").select(*jobs.ARCHIVE_COLUMNS)
+    lines = _lines(spark, data_dir, "access_log_lines")
+    _finish(jobs.start_log_archive(lines, out, ckpt))
+    return spark.read.schema(jobs.archive_rows(lines).schema).parquet(out).filter(F.col("kind") == "record").select(*jobs.ARCHIVE_COLUMNS)
 
 
 def windowed_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:

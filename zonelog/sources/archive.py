@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 def _pattern(column: str) -> re.Pattern:
     return re.compile(rf"^{re.escape(column)}=(\d+)$")
@@ -38,7 +39,7 @@ def committed_batches(spark: SparkSession, root: str, column: str = "batch") ->
 
 
 def read_archive(
-    spark: SparkSession, root: str, schema: str | None = None, column: str = "batch"
+    spark: SparkSession, root: str, schema: StructType | str | None = None, column: str = "batch"
 ) -> DataFrame | None:
     """All committed batches as one DataFrame (with a ``column`` column), or None."""
     batches = committed_batches(spark, root, column)

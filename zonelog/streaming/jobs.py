@@ -135,6 +135,16 @@ def read_quarantine(spark: SparkSession, quarantine_out: str) -> DataFrame:
     return batches.drop("batch_id")
 
 
+def archive_rows(lines: DataFrame) -> DataFrame:
+    """Typed rows of ok lines (``kind`` record) and the other lines (quarantine)."""
+    return parse_access_lines(lines).select(
+        *ARCHIVE_COLUMNS,
+        F.when(F.col("outcome") == L.OUTCOME_OK, F.lit(None).cast("string")).otherwise(F.col("line")).alias("line"),
+        "outcome",
+        F.when(F.col("outcome") == L.OUTCOME_OK, F.lit("record")).otherwise(F.lit("quarantine")).alias("kind"),
+    )
+
+
 def start_log_archive(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Archive each delivered line once, however late a repeat arrives.
 
@@ -142,14 +152,7 @@ def start_log_archive(lines: DataFrame, out: str, checkpoint: str, trigger: dict
     line seen; ok lines go to ``kind=record`` and the rest, with their
     outcome, to ``kind=quarantine``.
     """
-    once = lines.dropDuplicates(LINE_KEY)
-    parsed = parse_access_lines(once)
-    rows = parsed.select(
-        *ARCHIVE_COLUMNS,
-        F.when(F.col("outcome") == L.OUTCOME_OK, F.lit(None).cast("string")).otherwise(F.col("line")).alias("line"),
-        "outcome",
-        F.when(F.col("outcome") == L.OUTCOME_OK, F.lit("record")).otherwise(F.lit("quarantine")).alias("kind"),
-    )
+    rows = archive_rows(lines.dropDuplicates(LINE_KEY))
     return _file_sink(rows, out, checkpoint, trigger, partition_by=["kind"])
 
 
@@ -177,23 +180,41 @@ def start_windowed_counts(
     return _running_counts(counts, out, checkpoint, trigger)
 
 
+def _dated_ahead(tolerance: str) -> F.Column:
+    """Whether a line bears a time after it reached the collector."""
+    return F.coalesce(F.col("ts") > F.col("received_at") + F.expr(f"INTERVAL {tolerance}"), F.lit(False))
+
+
+def start_ahead_lines(
+    lines: DataFrame, out: str, checkpoint: str, tolerance: str = "1 minute", trigger: dict | None = None
+) -> StreamingQuery:
+    """The requests that ``start_watermarked_counts`` leaves out for a clock that runs ahead."""
+    ahead = _timed_requests(lines).filter(_dated_ahead(tolerance))
+    return _file_sink(ahead.select(*LINE_KEY, "ts", "received_at", "line"), out, checkpoint, trigger)
+
+
 def start_watermarked_counts(
     lines: DataFrame,
     out: str,
     checkpoint: str,
     window: str = "5 minutes",
     delay: str = "10 minutes",
+    tolerance: str = "1 minute",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Window counts that close behind an event-time watermark.
 
-    The watermark trails the latest request time seen by ``delay``. A window
+    The watermark trails the latest request time seen by ``delay``. Requests
+    dated more than ``tolerance`` after their arrival come from a wrong clock;
+    they would close all windows up to their time, so they are left out here
+    and ``start_ahead_lines`` collects them. A window
     is written once, when the watermark passes its end; lines for a closed
     window are dropped, and so is state for it. Repeated deliveries are
     dropped while the watermark still covers them.
     """
     requests = (
         _timed_requests(lines)
+        .filter(~_dated_ahead(tolerance))
         .withWatermark("ts", delay)
         .dropDuplicatesWithinWatermark(LINE_KEY)
     )
@@ -211,17 +232,21 @@ def start_watermarked_counts(
 # ------------------------------------------------------------------ DNS dumps
 
 
+def dump_rows(lines: DataFrame) -> DataFrame:
+    """Typed fields of wide dump lines with their ``quality``, good or malformed."""
+    parsed = parse_dns_lines(lines, layout="wide")
+    return parsed.select(
+        "line_id", "name", "rtype", "rclass", "ttl", "rdata", "raw",
+        F.when(wide_line_is_malformed(parsed), F.lit("malformed")).otherwise(F.lit("good")).alias("quality"),
+    )
+
+
 def start_dns_ingest(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Typed records of wide dump lines as they arrive, malformed lines apart.
 
     Rows land in ``quality=good`` (typed records) or ``quality=malformed``.
     """
-    parsed = parse_dns_lines(lines, layout="wide")
-    rows = parsed.select(
-        "line_id", "name", "rtype", "rclass", "ttl", "rdata", "raw",
-        F.when(wide_line_is_malformed(parsed), F.lit("malformed")).otherwise(F.lit("good")).alias("quality"),
-    )
-    return _file_sink(rows, out, checkpoint, trigger, partition_by=["quality"])
+    return _file_sink(dump_rows(lines), out, checkpoint, trigger, partition_by=["quality"])
 
 
 def start_self_cname_alerts(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
