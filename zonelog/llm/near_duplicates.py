@@ -9,10 +9,12 @@ ones must meet in a class, so frequent tokens are indexed as pairs. A token
 that very many documents share therefore never forms an index entry of its
 own.
 
-Documents with equal sets count as one from the start. In each index entry,
-all sets are first compared with two of its members only, which settles groups
-of near copies in a linear number of steps. Sets that are still apart after
-that are compared with each other, behind exact bounds on their similarity.
+Documents with equal sets count as one from the start, and of index entries
+with the same members one is kept. In each entry, all sets are first compared
+with two of its members only, which settles groups of near copies, and all
+entries of up to three sets, in a linear number of steps. Sets that are still
+apart after that are compared with each other, behind exact bounds on their
+similarity.
 """
 
 from __future__ import annotations
@@ -25,13 +27,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelog.llm.components import components
-from zonelog.llm.tables import document_key, stored
+from zonelog.llm.tables import document_key, stored, texts_of, unpacked
 from zonelog.llm.text import SPACED, blocks, grams, mixed, utf8, word_hashes, words
 from zonelog.sources.tables import load_table
 
 SKETCH_BITS = 21
 SKETCH_PARTS = 64
-BINS = 32
+BINS = 512
+COARSE_BINS = 64
 
 
 def token_sets(column: pa.Array, n: int) -> list[np.ndarray]:
@@ -75,7 +78,7 @@ def _sum_counts(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def frequent_slots(docs: DataFrame, n: int) -> np.ndarray:
-    """Which hash slots hold far more token occurrences than an average one.
+    """Hash slots that hold far more token occurrences than chance gives them.
 
     The counts cover all documents; their size is fixed. They only steer which
     tokens the index prefers, never which documents link.
@@ -90,7 +93,7 @@ def frequent_slots(docs: DataFrame, n: int) -> np.ndarray:
     if not parts:
         return np.zeros(1 << SKETCH_BITS, bool)
     counts = np.concatenate([parts[i] for i in range(SKETCH_PARTS)])
-    return counts > max(16, 4 * counts.mean())
+    return counts > counts.mean() + 5 * counts.mean() ** 0.5 + 8
 
 
 def _prefix(size: int, percent: int) -> int:
@@ -129,6 +132,8 @@ def _index(n: int, percent: int, frequent):
             sets = token_sets(batch.column("text"), n)
             ids = [int(mixed(x).sum(dtype=np.uint64)) for x in sets]
             bins = [np.bincount((x >> np.uint64(20)) % np.uint64(BINS), minlength=BINS) for x in sets]
+            odd = [np.packbits((x & 1).astype(bool)).view(np.int64) for x in bins]
+            sums = [x.reshape(COARSE_BINS, -1).sum(1).astype(np.int32) for x in bins]
             entries = [index_entries(x, frequent.value, percent).view(np.int64) for x in sets]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -136,10 +141,11 @@ def _index(n: int, percent: int, frequent):
                     batch.column("key"),
                     pa.array(np.array(ids, np.uint64).view(np.int64)),
                     pa.array([len(x) for x in sets], pa.int64()),
-                    pa.array([x.astype(np.int32) for x in bins], pa.list_(pa.int32())),
+                    pa.array(odd, pa.list_(pa.int64())),
+                    pa.array(sums, pa.list_(pa.int32())),
                     pa.array(entries, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "key", "set_id", "n_tokens", "bins", "entries"],
+                ["doc_id", "key", "set_id", "n_tokens", "odd", "bins", "entries"],
             )
 
     return run
@@ -147,17 +153,13 @@ def _index(n: int, percent: int, frequent):
 
 def _similar(n: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text_a"):
-            right, last = None, None
+        right, last = None, None
+        for batch in batches:
             keep = []
-            for a, text, b in zip(
-                token_sets(batch.column("text_a"), n),
-                batch.column("text_b"),
-                batch.column("b").to_pylist(),
-                strict=True,
-            ):
+            for i, b in enumerate(batch.column("b").to_pylist()):
                 if b != last:
-                    right, last = token_sets(pa.array([text.as_py()], pa.string()), n)[0], b
+                    right, last = token_sets(unpacked(batch.column("packed_b").slice(i, 1)), n)[0], b
+                a = token_sets(unpacked(batch.column("packed_a").slice(i, 1)), n)[0]
                 both = len(np.intersect1d(a, right, assume_unique=True))
                 keep.append(100 * both >= percent * (len(a) + len(right) - both))
             yield pa.RecordBatch.from_arrays(
@@ -168,14 +170,21 @@ def _similar(n: int, percent: int):
 
 
 def _may_be_similar(percent: int) -> Column:
-    """Bounds on the overlap from the set sizes and the counts in each bin."""
+    """Bounds on the similarity from what is known without the tokens.
+
+    Tokens are dealt into bins by hash. Each bin whose count is odd on one
+    side only, and each count by which two coarse bins differ, stands for a
+    token that the sets do not share.
+    """
+    uneven = sum(F.bit_count(F.col("odd_a")[i].bitwiseXOR(F.col("odd_b")[i])) for i in range(BINS // 64))
     apart = F.aggregate(
         F.zip_with("bins_a", "bins_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y
     )
-    sizes = F.col("n_a") + F.col("n_b")
+    most = (100 - percent) * (F.col("n_a") + F.col("n_b"))
     return (
         (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        & ((100 + percent) * apart <= (100 - percent) * sizes)
+        & ((100 + percent) * uneven <= most)
+        & ((100 + percent) * apart <= most)
     )
 
 
@@ -200,7 +209,7 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
         texts.mapInArrow(
             _index(n, percent, frequent),
             f"doc_id {kind}, key bigint, set_id bigint, n_tokens bigint, "
-            "bins array<int>, entries array<bigint>",
+            "odd array<bigint>, bins array<int>, entries array<bigint>",
         ),
         "token-sets",
     )
@@ -211,6 +220,7 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
         .agg(
             first.alias("first"),
             F.first("n_tokens").alias("n"),
+            F.first("odd").alias("odd"),
             F.first("bins").alias("bins"),
             F.first("entries").alias("entries"),
         ),
@@ -219,16 +229,19 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     entries = sets.select("set_id", F.explode("entries").alias("entry"))
     shared = stored(
         entries.groupBy("entry")
-        .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-        .where("low < high"),
+        .agg(
+            F.min("set_id").alias("low"),
+            F.max("set_id").alias("high"),
+            F.count("*").alias("size"),
+            F.bit_xor(F.xxhash64("set_id")).alias("held"),
+        )
+        .where("low < high")
+        .groupBy("low", "high", "size", "held")
+        .agg(F.min("entry").alias("entry")),
         "shared-entries",
     )
-    members = stored(entries.join(shared, "entry"), "entry-members")
-    needed = sets.join(members.select("set_id").distinct(), "set_id").select("set_id", "n", "bins", "first.key")
-    material = stored(
-        texts.select("key", "text").join(needed, "key").dropDuplicates(["key"]), "compared-texts"
-    )
-    shapes = material.select("set_id", "n", "bins")
+    members = stored(entries.join(shared.drop("held"), "entry"), "entry-members")
+    shapes = sets.select("set_id", "n", "odd", "bins")
 
     def side(name: str, table: DataFrame) -> DataFrame:
         return table.select(*[F.col(c).alias(name if c == "set_id" else f"{c}_{name}") for c in table.columns])
@@ -240,17 +253,19 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
             .where(_may_be_similar(percent)).select("a", "b"),
             "likely-pairs",
         )
-        text = material.select("set_id", "text")
+        ends = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        ends = stored(ends.join(sets.select("set_id", "first.key"), "set_id"), "compared-sets")
+        text = stored(texts_of(texts, ends.select("key")).join(ends, "key").drop("key"), "compared-texts")
         both = likely.join(side("a", text), "a").join(side("b", text), "b")
         return stored(
-            both.select("a", "b", "text_a", "text_b").mapInArrow(_similar(n, percent), "a bigint, b bigint"),
+            both.select("a", "b", "packed_a", "packed_b").mapInArrow(_similar(n, percent), "a bigint, b bigint"),
             "similar-pairs",
         )
 
     centred = members.select(F.col("set_id").alias("a"), F.explode(F.array("low", "high")).alias("b"))
     links = verified(centred.where("a <> b").distinct())
     groups = components(links)
-    placed = members.select("entry", "set_id").join(groups, members.set_id == groups.id, "left").select(
+    placed = members.where("size > 3").select("entry", "set_id").join(groups, members.set_id == groups.id, "left").select(
         "entry", "set_id", F.coalesce("component", "set_id").alias("component")
     )
     placed = stored(placed, "placed-members")
@@ -305,7 +320,6 @@ def keep_first_of_group(docs: DataFrame) -> DataFrame:
     the same id and text, one stays.
     """
     groups = near_duplicate_groups(docs)
-    going = groups.where("key <> first_key").select("key").distinct()
-    keyed = docs.withColumn("__document_key", document_key())
-    kept = keyed.join(going, F.col("__document_key") == F.col("key"), "left_anti")
+    going = groups.where("key <> first_key").select(F.col("key").alias("__document_key")).distinct()
+    kept = docs.withColumn("__document_key", document_key()).join(going, "__document_key", "left_anti")
     return kept.dropDuplicates(["__document_key"]).select(*[F.col(f"`{c}`") for c in docs.columns])
