@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import duckdb
 import numpy as np
@@ -28,32 +28,40 @@ from zonelog.sources.tables import load_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 BLOCK_BYTES = 4 << 20
-KEPT_WORDS = 100_000
+KEPT_WORDS = 200_000
+#: Words of one recursive query. It keeps the tokens of every round until it ends.
+QUERY_WORDS = 20_000
 
-# A pair's rank, place and sizes share one number, so one minimum finds the pair to merge.
+# Each token row keeps its follower and the pair they make. A pair's rank, place and first size
+# share one number, so one minimum finds the pair to merge. A merge changes the pairs of two rows.
 ENCODE_SQL = """
-WITH RECURSIVE steps(word, spot, size, token, done) AS (
-    SELECT word, spot, 1::BIGINT, token, false FROM start
+WITH RECURSIVE steps(word, spot, size, token, follower, least, done) AS (
+    SELECT a.word, a.spot, 1::BIGINT, a.token, b.token, (m.merged << 40) | (a.spot << 8) | 1, false
+    FROM start a LEFT JOIN start b ON b.spot = a.spot + 1
+    LEFT JOIN merges m ON m.pair = (a.token << 20) | b.token
     UNION ALL
-    (WITH live AS MATERIALIZED (SELECT word, spot, size, token FROM steps WHERE NOT done),
-    pairs AS (
-        SELECT a.word, min((m.merged << 46) | (a.spot << 16) | (a.size << 8) | b.size) AS least
-        FROM live a
-        JOIN live b ON b.spot = a.spot + a.size
-        JOIN merges m ON m.pair = (a.token << 20) | b.token
-        GROUP BY a.word
+    (WITH live AS MATERIALIZED (SELECT * FROM steps WHERE NOT done),
+    pick AS (
+        SELECT word, least >> 40 AS merged, (least >> 8) & 4294967295 AS spot, least & 255 AS size
+        FROM (SELECT word, min(least) AS least FROM live GROUP BY word) WHERE least IS NOT NULL
     ),
-    pick AS MATERIALIZED (
-        SELECT word, least >> 46 AS merged, (least >> 16) & ((1::BIGINT << 30) - 1) AS spot,
-            (least >> 8) & 255 AS size, least & 255 AS added
-        FROM pairs
+    pairs AS MATERIALIZED (
+        SELECT p.word, p.merged, p.spot, p.spot + p.size AS gone, p.size + b.size AS size, b.follower
+        FROM live b JOIN pick p ON b.spot = p.spot + p.size
+    ),
+    moved AS (
+        SELECT l.word, l.spot, p.word IS NULL AS done,
+            l.spot = p.spot OR l.spot + l.size = p.spot AS changed,
+            CASE WHEN l.spot = p.spot THEN p.size ELSE l.size END AS size,
+            CASE WHEN l.spot = p.spot THEN p.merged ELSE l.token END AS token,
+            CASE WHEN l.spot = p.spot THEN p.follower WHEN l.spot + l.size = p.spot THEN p.merged ELSE l.follower END AS follower,
+            l.least
+        FROM live l LEFT JOIN pairs p ON l.word = p.word
+        WHERE p.word IS NULL OR l.spot <> p.gone
     )
-    SELECT l.word, l.spot,
-        CASE WHEN p.spot = l.spot THEN l.size + p.added ELSE l.size END,
-        CASE WHEN p.spot = l.spot THEN p.merged ELSE l.token END,
-        p.word IS NULL
-    FROM live l LEFT JOIN pick p ON l.word = p.word
-    WHERE p.word IS NULL OR l.spot <> p.spot + p.size)
+    SELECT x.word, x.spot, x.size, x.token, x.follower,
+        CASE WHEN x.changed THEN (m.merged << 40) | (x.spot << 8) | x.size ELSE x.least END, x.done
+    FROM moved x LEFT JOIN merges m ON m.pair = CASE WHEN x.changed THEN (x.token << 20) | x.follower END)
 )
 SELECT word, spot, token FROM steps WHERE done
 """
@@ -105,12 +113,16 @@ class Coder:
 
     def learn(self, words: list[str]) -> None:
         """Encode and decode ``words`` and keep the results in ``ids`` and ``pieces``."""
+        asked = dict.fromkeys(words)
         if len(self.ids) > KEPT_WORDS:
-            self.ids.clear()
-            self.pieces.clear()
-        words = [x for x in dict.fromkeys(words) if x not in self.ids]
-        if not words:
-            return
+            # Words that come up again and again stay known from block to block.
+            self.ids = {x: self.ids[x] for x in asked if x in self.ids}
+            self.pieces = {x: self.pieces[x] for x in self.ids}
+        words = [x for x in asked if x not in self.ids]
+        for at in range(0, len(words), QUERY_WORDS):
+            self._encode(words[at : at + QUERY_WORDS])
+
+    def _encode(self, words: list[str]) -> None:
         raw = [x.encode() for x in words]
         word = np.repeat(np.arange(len(raw)), [len(x) for x in raw])
         data = np.frombuffer(b"".join(raw), np.uint8)
@@ -124,9 +136,15 @@ class Coder:
             self.pieces[text] = bytes.fromhex(piece)
 
 
+@lru_cache(maxsize=1)
+def _coder(ranks) -> Coder:
+    """The coder of broadcast ``ranks``; a worker keeps it, and the words it knows, between tasks."""
+    return Coder(ranks.value)
+
+
 def _coded(ranks, pattern: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, split = Coder(ranks.value), regex.compile(pattern)
+        coder, split = _coder(ranks), regex.compile(pattern)
         for batch in blocks(batches, limit=BLOCK_BYTES):
             texts = [split.findall(x.as_py() or "") for x in batch.column("text")]
             coder.learn([word for words in texts for word in words])
