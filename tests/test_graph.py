@@ -161,3 +161,15 @@ def test_long_cycle_needs_many_levels(spark):
     edges = ring + [("t0", "r00"), ("r05", "x")]
     got = {r.name: r.shortest_cycle for r in graph.shortest_cycles(_df(spark, edges)).collect()}
     assert got == {f"r{i:02d}": 12 for i in range(12)}
+
+
+def test_chains_without_a_cycle_start_no_search(spark, monkeypatch):
+    written = []
+    settle = graph.Rounds.settle
+    monkeypatch.setattr(graph.Rounds, "settle", lambda self, df: written.append(1) or settle(self, df))
+    chain = [(f"n{i}", f"n{i + 1}") for i in range(24)]
+    assert graph.shortest_cycles(_df(spark, chain)).isEmpty()
+    assert len(written) <= 5
+    tails = [("t1", "t2"), ("t2", "x"), ("x", "y"), ("y", "x"), ("y", "u1"), ("u1", "u2")]
+    got = {r.name: r.shortest_cycle for r in graph.shortest_cycles(_df(spark, tails)).collect()}
+    assert got == {"x": 2, "y": 2}

@@ -136,25 +136,46 @@ def depth_histogram(resolution: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ cycles
 
 
+def _without_dead_ends(rounds: Rounds, edges: DataFrame, layers: int = 4) -> DataFrame:
+    """The edges (``cur, nxt``) that walks of any length lead to and go on from.
+
+    Each written table is rid of names that no walk of ``layers`` edges leads
+    to, and of names that none starts from, until nothing more goes.
+    """
+    core = rounds.settle(edges)
+    left = core.count()
+    while left:
+        reached = core.select(F.col("nxt").alias("v")).distinct()
+        onward = core.select(F.col("cur").alias("v")).distinct()
+        for _ in range(layers - 1):
+            reached = core.join(reached, core["cur"] == reached["v"], "left_semi").select(F.col("nxt").alias("v")).distinct()
+            onward = core.join(onward, core["nxt"] == onward["v"], "left_semi").select(F.col("cur").alias("v")).distinct()
+        core = rounds.settle(
+            core.join(reached.withColumnRenamed("v", "cur"), "cur", "left_semi")
+            .join(onward.withColumnRenamed("v", "nxt"), "nxt", "left_semi")
+            .select("cur", "nxt")
+        )
+        before, left = left, core.count()
+        if left == before:
+            break
+    return core
+
+
 def shortest_cycles(edges: DataFrame) -> DataFrame:
     """``name, shortest_cycle`` for every name a walk can lead back to.
 
-    Only edges between names that have both an incoming and an outgoing
-    edge can lie on a cycle, so the search runs on that core. A breadth-first
+    Chains, and tails into or out of a loop, are taken off first; only names
+    on loops or between two loops start a search. A breadth-first
     search from every core name then advances one level per round; a search
     stops at the first level that returns to its source, and each (source,
     name) pair is visited once.
     """
     rounds = Rounds(edges.sparkSession, "cycles")
-    e = edges.select("name", "rdata").distinct()
-    has_out = e.select(F.col("name").alias("v")).distinct()
-    has_in = e.select(F.col("rdata").alias("v")).distinct()
-    both = has_out.join(has_in, "v", "left_semi")
-    core = rounds.settle(
-        e.join(both.withColumnRenamed("v", "name"), "name", "left_semi")
-        .join(both.withColumnRenamed("v", "rdata"), "rdata", "left_semi")
-        .select(F.col("name").alias("cur"), F.col("rdata").alias("nxt"))
+    core = _without_dead_ends(
+        rounds, edges.select(F.col("name").alias("cur"), F.col("rdata").alias("nxt")).dropna().distinct()
     )
+    if core.isEmpty():
+        return rounds.finish(core.select(F.col("cur").alias("name"), F.lit(0).alias("shortest_cycle")))
     level = 1
     # The core edges are distinct already, so they are the first level as they stand.
     frontier = core.select(F.col("cur").alias("src"), F.col("nxt").alias("cur"))
