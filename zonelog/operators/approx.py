@@ -1,6 +1,6 @@
 """Approximate aggregates with stated error bounds.
 
-They trade exactness for bounded memory per group: HyperLogLog++ sketches
+They trade exactness for bounded memory per group: HyperLogLog sketches
 for distinct counts, Greenwald-Khanna summaries for quantiles, a frequent
 items pass for heavy hitters, and Bernoulli sampling for histograms.
 """
@@ -14,15 +14,18 @@ from zonelog.functions.names import domain_level
 
 
 def approx_distinct_per_key(
-    df: DataFrame, key: str, value: str, out: str, rsd: float = 0.01
+    df: DataFrame, key: str, value: str, out: str, log_slots: int = 14
 ) -> DataFrame:
-    """``key, out``: HyperLogLog++ estimate of distinct ``value`` per ``key``.
+    """``key, out``: HyperLogLog estimate of distinct ``value`` per ``key``.
 
-    The sketch per key has a fixed size set by ``rsd`` (relative standard
-    deviation), so a key with a billion values costs what a small one does.
+    A sketch grows with its values up to ``2 ** log_slots`` bytes, so many
+    small groups stay small in the shuffle and a key with a billion values
+    costs no more than that. With 14 the standard error is under 1%.
     """
+    # Sketches skip empty strings, but not their hashes.
+    known = F.when(F.col(value).isNotNull(), F.xxhash64(value))
     return df.groupBy(key).agg(
-        F.approx_count_distinct(value, rsd).cast("double").alias(out)
+        F.hll_sketch_estimate(F.hll_sketch_agg(known, log_slots)).cast("double").alias(out)
     )
 
 
