@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from fixtures import RECORDS, records
 from zonelog.operators import dns as ops
+from zonelog.operators.relational import select_key_payload
 from zonelog.sources.dns import parse_dns_lines, read_delimited, read_dns_records, wide_line_is_malformed
 
 
@@ -162,3 +163,10 @@ def test_raw_line_scans(spark):
     levels = _counts(ops.first_field_level_histogram(spark.createDataFrame(
         [("a.b.c.d.e.f.g.h.i.j;A",), ("x.y;A",), ("nosemicolon",), (";A",)], "line string")), "level")
     assert levels == {"10": 1, "2": 1}
+
+
+def test_key_payload_forms(spark):
+    lines = spark.createDataFrame([(["a", "k", "c"], "a ; k;c"), (["short"], "short")], "fields array<string>, raw string")
+    want = {0: "a", 2: "c", 5: None, "raw": "a ; k;c", "fields": "a;k;c", "rest": "a;c"}
+    for payload, value in want.items():
+        assert [tuple(r) for r in select_key_payload(lines, 1, payload).collect()] == [("k", value)]

@@ -34,7 +34,7 @@ def test_reports_write_their_folders(spark, scratch_dir):
     levels = dns_jobs.dns_name_depth_report(spark, SF, output_dir=out)
     lines = _text(spark, os.path.join(out, "levels"))
     assert len(lines) == levels.count()
-    assert sorted(lines, key=lambda s: int(s.split("\t")[0])) == sorted(lines, key=lambda s: int(s.split("\t")[0]))
+    assert lines == sorted(lines, key=lambda s: int(s.split("\t")[0]))
     assert os.path.isdir(os.path.join(out, "name_kinds"))
     chains = os.path.join(scratch_dir, "chains")
     last = alias_jobs.alias_chain_report(spark, SF, output_dir=chains)

@@ -93,16 +93,24 @@ def concat_values(df: DataFrame, key: str, value: str, sep: str = ";") -> DataFr
 
 
 def select_key_payload(
-    fields_df: DataFrame, key_index: int, payload_index: int, fields_col: str = "fields"
+    fields_df: DataFrame, key_index: int, payload: int | str, fields_col: str = "fields", sep: str = ";"
 ) -> DataFrame:
-    """Key and payload by 0-based field position.
+    """Key by 0-based field position, and a payload.
 
-    Rows too short to hold the key are dropped. A negative ``payload_index``
-    takes the untrimmed ``raw`` line as the payload.
+    ``payload`` is a field position, ``"raw"`` for the line as it came,
+    ``"fields"`` for its trimmed fields joined by ``sep``, or ``"rest"`` for
+    those without the key. Rows too short to hold the key are dropped.
     """
     fields = F.col(fields_col)
-    payload = F.col("raw") if payload_index < 0 else F.get(fields, payload_index)
+    if payload == "raw":
+        chosen = F.col("raw")
+    elif payload == "fields":
+        chosen = F.array_join(fields, sep)
+    elif payload == "rest":
+        chosen = F.array_join(F.filter(fields, lambda x, i: i != key_index), sep)
+    else:
+        chosen = F.get(fields, F.lit(payload))
     keep = [c for c in fields_df.columns if c not in (fields_col, "raw")]
     return fields_df.filter(F.size(fields) > key_index).select(
-        *keep, F.get(fields, key_index).alias("key"), payload.alias("payload")
+        *keep, F.get(fields, key_index).alias("key"), chosen.alias("payload")
     )

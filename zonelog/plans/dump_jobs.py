@@ -87,11 +87,11 @@ FROM dns_lines"""
 
 
 def select_key_payload(
-    spark: SparkSession, data_dir: str, key_index: int = 5, payload_index: int = 1
+    spark: SparkSession, data_dir: str, key_index: int = 5, payload: int | str = 1
 ) -> DataFrame:
     """Join key (rdata) and payload (name) by field position; short lines dropped."""
     fields = read_delimited(_lines(spark, data_dir))
-    return pick_key_payload(fields, key_index, payload_index)
+    return pick_key_payload(fields, key_index, payload)
 
 
 def short_line_count(spark: SparkSession, data_dir: str, key_index: int = 5) -> DataFrame:
