@@ -74,16 +74,18 @@ def test_one_document_of_each_group_stays(docs):
 
 
 def test_line_dedup_matches_pairwise_edits(docs, rows):
-    seen, shorter, gaps, want = set(), set(), set(), {}
+    exact, seen, shorter, gaps, want = set(), set(), set(), set(), {}
     ordered = in_order(rows)
     for row in ordered:
         kept = []
         for line in (row[1] or "").split("\n"):
             words = tuple(line.encode().lower().split())
             cuts = [words[:j] + words[j + 1 :] for j in range(len(words))] if len(words) >= 6 else []
-            close = words in seen or words in shorter or any(c in seen or (j, c) in gaps for j, c in enumerate(cuts))
-            if not cuts or not close:
+            close = words in shorter or any(c in seen or (j, c) in gaps for j, c in enumerate(cuts))
+            if words not in exact and not (cuts and close):
                 kept.append(line)
+            if words:
+                exact.add(words)
             if cuts:
                 seen.add(words)
                 shorter.update(cuts)
@@ -96,6 +98,13 @@ def test_line_dedup_matches_pairwise_edits(docs, rows):
     assert found == want
 
 
+def test_short_lines_are_compared_for_exact_repeats(spark):
+    lines = ["All rights reserved", "版权所有。" * 20, "http://example.test/" + "a/" * 50, "Home", "Chapter"]
+    texts = ["\n".join([*lines, "", f"Chapter {i}"]) for i in range(3)]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {0: texts[0], 1: "\nChapter 1", 2: "\nChapter 2"}
+
+
 @pytest.mark.parametrize("stack", [2000, 2])
 def test_passage_dedup_matches_every_window(docs, rows, stack, monkeypatch):
     monkeypatch.setattr(repeated_passages, "STACK_ROWS", stack)

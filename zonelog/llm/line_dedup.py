@@ -6,6 +6,10 @@ and equals the other. Each line emits all such variants as hashed keys. A key's
 earliest line is joined back to the others and their distance is verified, so a
 key shared by very many lines costs one row for each and no pairs among them.
 
+Equal lines meet by their hash alone, however short they are. Variants are for
+lines with enough words: one word makes a short line another one, as in
+"Chapter 1" and "Chapter 2".
+
 Only lines that share a half with another line emit variants. One edit leaves
 the words before or after the middle as they are, so no other line can match.
 """
@@ -45,13 +49,15 @@ def _lines(batch: pa.RecordBatch, least_words: int):
 def _line_rows(least_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            row, number, start, end, hashes = _lines(batch, least_words)
+            row, number, start, end, hashes = _lines(batch, 1)
+            long = end - start >= least_words
+            begin, stop = start[long], end[long]
             halves = []
-            for longer in (end - start, end - start + 1):
+            for longer in (stop - begin, stop - begin + 1):
                 half = (longer - 1) // 2
                 size = mixed(longer.astype(np.uint64))
-                halves.append(run_hashes(hashes, start, start + half) ^ size)
-                halves.append(~run_hashes(hashes, end - (longer - half), end) ^ size)
+                halves.append(run_hashes(hashes, begin, begin + half) ^ size)
+                halves.append(~run_hashes(hashes, stop - (longer - half), stop) ^ size)
             halves = np.stack(halves, 1).ravel().view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -60,7 +66,7 @@ def _line_rows(least_words: int):
                     pa.array(number.astype(np.int32)),
                     pa.array(run_hashes(hashes, start, end).view(np.int64)),
                     pa.ListArray.from_arrays(
-                        pa.array(np.arange(0, len(halves) + 1, 4, dtype=np.int32)), pa.array(halves)
+                        pa.array(np.append(0, 4 * np.cumsum(long)).astype(np.int32)), pa.array(halves)
                     ),
                 ],
                 ["doc_id", "key", "number", "line", "halves"],
@@ -121,12 +127,13 @@ def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_lines(docs: DataFrame, least_words: int = 6) -> DataFrame:
     """``key, lines``: for each document with any, the numbers of its repeated lines.
 
-    A line is repeated if it is equal to an earlier line of any document, or
-    differs from one by one word added, dropped or replaced. Earlier means a
+    A line is repeated if it is equal to an earlier line of any document, or if
+    both have ``least_words`` words or more and differ by one word added,
+    dropped or replaced. Earlier means a
     smaller doc_id (nulls last), then ``key``, then line number, from 0. Texts
     are cut into lines at line feeds and into words at ASCII white space, with
-    A to Z taken as a to z. Lines under ``least_words`` words are never
-    repeated. All lines are judged on the input, not on what is left of it.
+    A to Z taken as a to z. Lines without a word are never repeated. All lines
+    are judged on the input, not on what is left of it.
 
     Null and empty texts have no lines to compare. Rows repeated with the same
     id and text are one document. Other columns are ignored.
