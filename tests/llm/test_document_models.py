@@ -55,6 +55,19 @@ def test_tokens_equal_the_public_encoder_and_decode(spark):
         assert bytes(r.decoded) == source.encode()
 
 
+def test_very_long_words_are_encoded():
+    ranks = tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    public = tiktoken.Encoding("own", pat_str=tokens.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    draw = random.Random(4)
+    words = ["a" * 100_000, "".join(draw.choices("etaoinshrdlué漢", k=20_000)), *("ab" * n for n in (127, 128, 129)), "the"]
+    coder = tokens.Coder(ranks)
+    for _ in range(2):
+        coder.learn(words)
+        for word in words:
+            assert coder.ids[word] == " ".join(map(str, public.encode_ordinary(word)))
+            assert coder.pieces[word] == word.encode()
+
+
 def test_url_rules_and_templates(spark):
     urls = [None, "no scheme", "HTTP://A.Example.NET/en/1?x#y", "http://example.net", "http://x.org/fr/a", "http://org/fr/", "http://borg/fr/", "ftp://www.example.com/de/?q"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")

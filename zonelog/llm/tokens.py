@@ -5,14 +5,19 @@ of texts become rows of single-byte tokens. A recursive DuckDB query joins
 neighbouring tokens with the merge table and contracts each word's leftmost
 pair of least rank, round by round, until no pair of the word can merge. An
 ordered aggregate over the token table turns the ids back into bytes.
+
+The query keeps the tokens of every round, so its rows grow with the square of
+a word's length. Very long words are merged in the same order with a heap.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import cache, cached_property, lru_cache
+from heapq import heapify, heappop, heappush
 
 import duckdb
 import numpy as np
@@ -31,6 +36,10 @@ BLOCK_BYTES = 4 << 20
 KEPT_WORDS = 200_000
 #: Words of one recursive query. It keeps the tokens of every round until it ends.
 QUERY_WORDS = 20_000
+#: Bound on the sum of its words' squared lengths, twice the most rows it can keep.
+QUERY_SQUARES = 3_000_000
+#: Words of more bytes than this are merged with a heap.
+LONG_WORD = 256
 
 # Each token row keeps its follower and the pair they make. A pair's rank, place and first size
 # share one number, so one minimum finds the pair to merge. A merge changes the pairs of two rows.
@@ -80,6 +89,33 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def merged_tokens(tokens: np.ndarray, merges: dict[int, int]) -> list[int]:
+    """``tokens`` once no pair can merge; the leftmost pair of least rank always goes first.
+
+    ``merges`` maps a pair, as in ``ENCODE_SQL``, to its token. The time grows
+    as n log n with the number of tokens.
+    """
+    end = len(tokens)
+    # The place after the last token holds -1, as merged ones do; no pair has it.
+    ids = array("q", [*tokens.tolist(), -1])
+    before, after = array("q", range(-1, end)), array("q", range(1, end + 2))
+    pairs = ((tokens[:-1] << 20) | tokens[1:]).tolist()
+    heap = [(merges[pair] << 40) | at for at, pair in enumerate(pairs) if pair in merges]
+    heapify(heap)
+    while heap:
+        merged, at = divmod(heappop(heap), 1 << 40)
+        gone = after[at]
+        if ids[at] < 0 or merges.get((ids[at] << 20) | ids[gone]) != merged:
+            continue  # one of the two has merged with another token since
+        ids[at], ids[gone] = merged, -1
+        after[at] = after[gone]
+        before[after[at]] = at
+        for left in (before[at], at):
+            if left >= 0 and (found := merges.get((ids[left] << 20) | ids[after[left]])) is not None:
+                heappush(heap, (found << 40) | left)
+    return [x for x in ids if x >= 0]
+
+
 class Coder:
     """Encodes and decodes words with one vocabulary; ``ranks`` maps tokens to ids.
 
@@ -88,6 +124,7 @@ class Coder:
     """
 
     def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
         self.bytes = np.array([ranks[bytes([i])] for i in range(256)], np.int64)
         pairs = [
             ((ranks[token[:i]] << 20) | ranks[token[i:]], merged)
@@ -110,17 +147,40 @@ class Coder:
             self.sql.unregister("given")
         self.ids: dict[str, str] = {}
         self.pieces: dict[str, bytes] = {}
+        self.long: list[str] = []
+
+    @cached_property
+    def merges(self) -> dict[int, int]:
+        return dict(self.sql.execute("SELECT pair, merged FROM merges").fetchall())
+
+    @cached_property
+    def tokens(self) -> dict[int, bytes]:
+        return {rank: token for token, rank in self.ranks.items()}
 
     def learn(self, words: list[str]) -> None:
         """Encode and decode ``words`` and keep the results in ``ids`` and ``pieces``."""
+        for x in self.long:  # they would fill the memory
+            del self.ids[x], self.pieces[x]
         asked = dict.fromkeys(words)
         if len(self.ids) > KEPT_WORDS:
             # Words that come up again and again stay known from block to block.
             self.ids = {x: self.ids[x] for x in asked if x in self.ids}
             self.pieces = {x: self.pieces[x] for x in self.ids}
         words = [x for x in asked if x not in self.ids]
-        for at in range(0, len(words), QUERY_WORDS):
-            self._encode(words[at : at + QUERY_WORDS])
+        sizes = np.array([len(x.encode()) for x in words], np.int64)
+        self.long = [words[i] for i in np.flatnonzero(sizes > LONG_WORD)]
+        for x in self.long:
+            found = merged_tokens(self.bytes[np.frombuffer(x.encode(), np.uint8)], self.merges)
+            self.ids[x] = " ".join(map(str, found))
+            self.pieces[x] = b"".join(map(self.tokens.__getitem__, found))
+        words = [words[i] for i in np.flatnonzero(sizes <= LONG_WORD)]
+        squares = np.append(0, np.cumsum(sizes[sizes <= LONG_WORD] ** 2))
+        at = 0
+        while at < len(words):
+            fits = int(np.searchsorted(squares, squares[at] + QUERY_SQUARES, "right")) - 1
+            end = min(fits, at + QUERY_WORDS)
+            self._encode(words[at:end])
+            at = end
 
     def _encode(self, words: list[str]) -> None:
         raw = [x.encode() for x in words]
