@@ -87,3 +87,16 @@ def test_url_rules_and_templates(spark):
     judged = url_filter.judged_pages(spark.createDataFrame(spam, "page_id long, url string"), {}, labels)
     assert all((r.verdict == "allow") == (r.page_id >= 100) for r in judged.collect())
     assert url_filter.judged_pages(pages.where("false"), url_filter.RULES).isEmpty()
+
+
+def test_url_verdicts_do_not_switch_with_the_number_of_segments(spark):
+    good = "<p>" + " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(80)) + "</p>"
+    bad = "<script>" + good + "</script><p>win &amp; win</p>"
+    for others in (10, 60, 400):
+        urls = [("about", good)] * 4 + [("de/x", bad)] * 20 + [("win/x", bad)] * 20
+        urls += [(f"page-{chr(97 + i % 26)}{chr(97 + i // 26)}", good) for i in range(others)]
+        rows = [(i, f"http://example.com/{path}", html) for i, (path, html) in enumerate(urls)]
+        pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+        judged = url_filter.judged_pages(pages, url_filter.RULES, url_filter.page_labels(pages))
+        blocked = {r.path for r in judged.where("verdict = 'block'").collect()}
+        assert blocked == {"/de/x", "/win/x"}

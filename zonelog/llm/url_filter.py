@@ -1,18 +1,23 @@
 """Judge page URLs by host rules and by what labelled pages of their path template say.
 
-The paths of a host form a tree of segments. Segments with a digit, and all
-segments below a node with very many different ones, become wildcards, so
-pages made from one template share a branch. A branch whose labels do not
-differ from those of the branch above it counts with that one. A template is
-rejected if the smoothed share of good pages among its labelled ones is low.
-Everything is built-in SQL functions.
+The paths of a host form a tree of segments. Segments with a digit, and those
+that hold a small share of the pages below their node, become wildcards, so
+pages made from one template share a branch. That share stays the same when
+more pages come in. Segments that a rule names stay as they are. A branch whose
+labels do not differ from those of the branch above it counts with that one. A
+template is rejected if the smoothed share of good pages among its labelled
+ones is low. Labels come from the pages' own text. Everything is built-in SQL
+functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonelog.llm.quality_rules import passes_policy, rule_ledger
 from zonelog.llm.tables import stored
 from zonelog.sources.tables import load_table
 
@@ -27,6 +32,9 @@ RULES = {
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 DEPTH = 4
 
+#: Scripts, styles, comments and tags; one that never ends reaches to the end of the page.
+MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[/!?a-z][^>]*>?"
+
 
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Host and path of a URL; both are empty for a null or one without ``://``."""
@@ -58,36 +66,55 @@ def _fold_labels(steps: Column, least_gap: float) -> Column:
     return F.aggregate(F.slice(steps, 2, DEPTH), steps[0], lower)
 
 
+def page_labels(pages: DataFrame) -> DataFrame:
+    """``page_id, good`` for ``pages`` (page_id, html): whether the text passes the quality rules.
+
+    Pages without any text have no label.
+    """
+    text = F.regexp_replace(F.regexp_replace("html", MARKUP, " "), "&#?\\w+;", "_")
+    ledger = rule_ledger(pages.select("page_id", text.alias("text")))
+    return ledger.where("ledger.n_words > 0").select("page_id", passes_policy().alias("good"))
+
+
 def template_purity(
-    pages: DataFrame, most_children: int = 50, prior: float = 0.8, weight: float = 5.0, least_gap: float = 1.96
+    pages: DataFrame,
+    named: Collection[str] = (),
+    least_share: float = 0.02,
+    prior: float = 0.8,
+    weight: float = 5.0,
+    least_gap: float = 1.96,
 ) -> DataFrame:
     """``host, shape, template, purity`` for every path shape among ``pages``.
 
     ``pages`` has ``host``, ``path`` and ``good`` (boolean; null if the page has
-    no label). ``shape`` is ``path_shape(path)``. A node with more than
-    ``most_children`` different segments below it makes them one wildcard.
+    no label). ``shape`` is ``path_shape(path, named)``. Segments with less than
+    ``least_share`` of the pages below their node become one wildcard, except
+    those in ``named``.
     ``purity`` is the share of good pages with ``weight`` more pages at
     ``prior``, so a template without labels has the prior itself.
     """
     count = lambda x: F.sum(F.when(x, 1.0).otherwise(0.0))
     shapes = stored(
-        pages.groupBy("host", path_shape(F.col("path")).alias("shape")).agg(
+        pages.groupBy("host", path_shape(F.col("path"), named).alias("shape")).agg(
+            F.count("*").alias("pages"),
             count(F.col("good")).alias("good"), count(F.col("good").isNotNull()).alias("n")
         ),
         "url-shapes",
     )
-    parts = shapes.select("host", "shape", F.posexplode("shape").alias("level", "segment"))
+    parts = shapes.select("host", "shape", "pages", F.posexplode("shape").alias("level", "segment"))
     parts = parts.withColumn("above", F.slice("shape", 1, F.col("level")))
-    wide = stored(
-        parts.select("host", "above", "segment").distinct().groupBy("host", "above").count()
-        .where(F.col("count") > most_children).select("host", "above", F.lit("*").alias("wild")),
-        "url-wide-nodes",
+    held = stored(parts.groupBy("host", "above", "segment").agg(F.sum("pages").alias("held")), "url-segments")
+    nodes = held.groupBy("host", "above").agg(F.sum("held").alias("all"))
+    rare = stored(
+        held.where(~F.col("segment").isin(*named)).join(nodes, ["host", "above"])
+        .where(F.col("held") < least_share * F.col("all")).select("host", "above", "segment", F.lit("*").alias("wild")),
+        "url-rare-segments",
     )
-    named = parts.join(wide, ["host", "above"], "left").groupBy("host", "shape").agg(
+    named_parts = parts.join(rare, ["host", "above", "segment"], "left").groupBy("host", "shape").agg(
         F.sort_array(F.collect_list(F.struct("level", F.coalesce("wild", "segment").alias("segment")))).alias("x")
     )
     templates = stored(
-        shapes.join(named.select("host", "shape", F.col("x.segment").alias("template")), ["host", "shape"]),
+        shapes.join(named_parts.select("host", "shape", F.col("x.segment").alias("template")), ["host", "shape"]),
         "url-templates",
     )
     levels = templates.select(
@@ -102,10 +129,10 @@ def template_purity(
     return told.select("host", "shape", "template", purity.alias("purity"))
 
 
-def path_shape(path: Column) -> Column:
-    """The path's first segments, with ``*`` for those that hold a digit."""
-    plain = F.regexp_replace(path, "[^/]*[0-9][^/]*", "*")
-    return F.slice(F.split(F.regexp_replace(plain, "^/", ""), "/"), 1, DEPTH)
+def path_shape(path: Column, named: Collection[str] = ()) -> Column:
+    """The path's first segments, with ``*`` for those that hold a digit and are not in ``named``."""
+    segments = F.slice(F.split(F.regexp_replace(path, "^/", ""), "/"), 1, DEPTH)
+    return F.transform(segments, lambda x: F.when(x.rlike("[0-9]") & ~x.isin(*named), "*").otherwise(x))
 
 
 def judged_pages(
@@ -114,9 +141,9 @@ def judged_pages(
     """``page_id, host, path, rule, verdict`` for every row of ``pages`` (page_id, url).
 
     The longest rule that fits decides. Other pages are blocked if their path
-    template's purity is below ``least_purity``. Labels come from ``labels``
-    (page_id, good), or from the rules' own verdicts without it. Conflicting
-    labels of a page count as no label. Null URLs and URLs without ``://`` have
+    template's purity is below ``least_purity``, by the ``labels`` (page_id, good)
+    of pages; without labels they are allowed. Conflicting labels of a page count
+    as no label. Null URLs and URLs without ``://`` have
     an empty host and path and are judged like others; repeated rows stay.
     """
     host, path = url_parts(F.col("url"))
@@ -125,18 +152,19 @@ def judged_pages(
     placed = placed.withColumn("rule", rule)
     verdict = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")] if rules else F.lit(None).cast("string")
     if labels is None:
-        labelled = placed.withColumn("good", verdict == "allow")
-    else:
-        clear = labels.groupBy("page_id").agg(F.min("good").alias("good"), F.max("good").alias("most"))
-        labelled = placed.join(clear.where("good = most").select("page_id", "good"), "page_id", "left")
-    purity = template_purity(labelled.select("host", "path", "good"))
+        return placed.withColumn("verdict", F.coalesce(verdict, F.lit("allow")))
+    clear = labels.groupBy("page_id").agg(F.min("good").alias("good"), F.max("good").alias("most"))
+    labelled = placed.join(clear.where("good = most").select("page_id", "good"), "page_id", "left")
+    named = sorted({x for rule in rules for x in rule.split("/")[1:] if x})
+    purity = template_purity(labelled.select("host", "path", "good"), named)
     bad = stored(
         purity.where(F.col("purity") < least_purity).select("host", "shape", F.lit("block").alias("found")), "rejected-templates"
     )
-    judged = placed.withColumn("shape", path_shape(F.col("path"))).join(bad, ["host", "shape"], "left")
+    judged = placed.withColumn("shape", path_shape(F.col("path"), named)).join(bad, ["host", "shape"], "left")
     return judged.select("page_id", "host", "path", "rule", F.coalesce(verdict, "found", F.lit("allow")).alias("verdict"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page with its host, path, the rule that fits and whether it may be used."""
-    return judged_pages(load_table(spark, data_dir, "pages").select("page_id", "url"), RULES)
+    pages = load_table(spark, data_dir, "pages")
+    return judged_pages(pages.select("page_id", "url"), RULES, page_labels(pages))
