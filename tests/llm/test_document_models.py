@@ -100,3 +100,10 @@ def test_url_verdicts_do_not_switch_with_the_number_of_segments(spark):
         judged = url_filter.judged_pages(pages, url_filter.RULES, url_filter.page_labels(pages))
         blocked = {r.path for r in judged.where("verdict = 'block'").collect()}
         assert blocked == {"/de/x", "/win/x"}
+
+
+def test_url_templates_may_differ_in_deep_segments(spark):
+    rows = [(i, f"http://deep.test/a/b/c/d/{'help' if i % 2 else 'casino'}/{i}") for i in range(60)]
+    labels = spark.createDataFrame([(i, i % 2 == 1) for i in range(40)], "page_id long, good boolean")
+    judged = url_filter.judged_pages(spark.createDataFrame(rows, "page_id long, url string"), {}, labels)
+    assert all((r.verdict == "allow") == (r.page_id % 2 == 1) for r in judged.collect())

@@ -30,7 +30,6 @@ RULES = {
 }
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-DEPTH = 4
 
 #: Scripts, styles, comments and tags; one that never ends reaches to the end of the page.
 MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[/!?a-z][^>]*>?"
@@ -63,7 +62,7 @@ def _fold_labels(steps: Column, least_gap: float) -> Column:
         gap = F.abs(above["good"] / above["n"] - here["good"] / here["n"])
         return F.when((above["n"] > 0) & (here["n"] > 0) & (gap <= least_gap * spread), above).otherwise(here)
 
-    return F.aggregate(F.slice(steps, 2, DEPTH), steps[0], lower)
+    return F.aggregate(F.slice(steps, F.lit(2), F.size(steps)), steps[0], lower)
 
 
 def page_labels(pages: DataFrame) -> DataFrame:
@@ -130,8 +129,8 @@ def template_purity(
 
 
 def path_shape(path: Column, named: Collection[str] = ()) -> Column:
-    """The path's first segments, with ``*`` for those that hold a digit and are not in ``named``."""
-    segments = F.slice(F.split(F.regexp_replace(path, "^/", ""), "/"), 1, DEPTH)
+    """The path's segments, with ``*`` for those that hold a digit and are not in ``named``."""
+    segments = F.split(F.regexp_replace(path, "^/", ""), "/")
     return F.transform(segments, lambda x: F.when(x.rlike("[0-9]") & ~x.isin(*named), "*").otherwise(x))
 
 
