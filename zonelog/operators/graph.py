@@ -47,7 +47,7 @@ class Rounds:
         return self.spark.read.parquet(path)
 
 
-def _union_all(parts: list[DataFrame]) -> DataFrame:
+def union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -108,7 +108,7 @@ def resolve_aliases(
         frontier = frontier.filter(F.col("state") == "go")
         if frontier.isEmpty():
             break
-    finished = _union_all(done)
+    finished = union_all(done)
     # Written first, so that a terminal shared by very many names can be split.
     owned = rounds.settle(owners.select(F.col("name").alias("terminal")).distinct())
     owned = owned.withColumn("_owned", F.lit(True))
@@ -161,19 +161,71 @@ def _without_dead_ends(rounds: Rounds, edges: DataFrame, layers: int = 4) -> Dat
     return core
 
 
+def strong_components(rounds: Rounds, edges: DataFrame) -> DataFrame:
+    """``name, component`` of every name on a loop of the distinct ``edges`` (``cur, nxt``).
+
+    Names between two loops may be listed too, as components of one name.
+
+    Two names have one component if each leads to the other; it is named by its
+    least name. Chains and tails are taken off first. Every name then learns the
+    least name that leads to it and the least one it leads to. Where both agree,
+    that name stands for the component; links between names that disagree lie on
+    no loop and are cut, and what is left goes into the next turn.
+    """
+    core = _without_dead_ends(rounds, edges)
+    done = [core.select(F.col("cur").alias("name"), F.col("nxt").alias("component")).where("false")]
+    while not core.isEmpty():
+        labels = _least_both_ways(rounds, core)
+        done.append(labels.where("before = after").select("name", F.col("before").alias("component")))
+        open_names = labels.where("before <> after")
+        here = open_names.select(F.col("name").alias("cur"), "before", "after")
+        there = open_names.select(F.col("name").alias("nxt"), "before", "after")
+        core = rounds.settle(core.join(here, "cur").join(there, ["nxt", "before", "after"]).select("cur", "nxt"))
+    return union_all(done)
+
+
+def _least_both_ways(rounds: Rounds, edges: DataFrame) -> DataFrame:
+    """``name, before, after``: the least name that leads to each name, and that it leads to.
+
+    Each round takes the labels of neighbours and then the labels of those
+    labels, which doubles the distance that labels have come.
+    """
+    names = edges.select(F.col("cur").alias("name")).union(edges.select("nxt")).distinct()
+    labels = rounds.settle(names.select("name", F.col("name").alias("before"), F.col("name").alias("after")))
+    while True:
+        ahead = edges.join(labels, edges["nxt"] == labels["name"]).select(
+            F.col("cur").alias("name"), F.lit(None).cast("string").alias("before"), "after"
+        )
+        behind = edges.join(labels, edges["cur"] == labels["name"]).select(
+            F.col("nxt").alias("name"), "before", F.lit(None).cast("string").alias("after")
+        )
+        near = rounds.settle(
+            labels.union(ahead).union(behind).groupBy("name").agg(F.min("before").alias("before"), F.min("after").alias("after"))
+        )
+        before = near.select(F.col("name").alias("before"), F.col("before").alias("first"))
+        after = near.select(F.col("name").alias("after"), F.col("after").alias("last"))
+        moved = rounds.settle(
+            near.join(before, "before").join(after, "after").select("name", F.col("first").alias("before"), F.col("last").alias("after"))
+        )
+        if moved.join(labels, ["name", "before", "after"], "left_anti").isEmpty():
+            return moved
+        labels = moved
+
+
 def shortest_cycles(edges: DataFrame) -> DataFrame:
     """``name, shortest_cycle`` for every name a walk can lead back to.
 
-    Chains, and tails into or out of a loop, are taken off first; only names
-    on loops or between two loops start a search. A breadth-first
-    search from every core name then advances one level per round; a search
-    stops at the first level that returns to its source, and each (source,
-    name) pair is visited once.
+    A cycle stays within one strongly connected component, so only the edges
+    inside components are searched, and only names on a loop start a search. A
+    breadth-first search from every such name then advances one level per
+    round; a search stops at the first level that returns to its source, and
+    each (source, name) pair is visited once.
     """
     rounds = Rounds(edges.sparkSession, "cycles")
-    core = _without_dead_ends(
-        rounds, edges.select(F.col("name").alias("cur"), F.col("rdata").alias("nxt")).dropna().distinct()
-    )
+    links = rounds.settle(edges.select(F.col("name").alias("cur"), F.col("rdata").alias("nxt")).dropna().distinct())
+    here = rounds.settle(strong_components(rounds, links).withColumnRenamed("name", "cur"))
+    there = here.withColumnRenamed("cur", "nxt")
+    core = rounds.settle(links.join(here, "cur").join(there, ["nxt", "component"]).select("cur", "nxt"))
     if core.isEmpty():
         return rounds.finish(core.select(F.col("cur").alias("name"), F.lit(0).alias("shortest_cycle")))
     level = 1
@@ -195,17 +247,17 @@ def shortest_cycles(edges: DataFrame) -> DataFrame:
             open_rows.join(core, "cur")
             .select("src", F.col("nxt").alias("cur"))
             .distinct()
-            .join(_union_all(levels), ["src", "cur"], "left_anti")
+            .join(union_all(levels), ["src", "cur"], "left_anti")
         )
         frontier = rounds.settle(nxt)
         if frontier.isEmpty():
             break
         levels.append(frontier)
         if len(levels) > 4:
-            levels = [rounds.settle(_union_all(levels))]
+            levels = [rounds.settle(union_all(levels))]
         level += 1
     return rounds.finish(
-        _union_all(found).select(F.col("src").alias("name"), F.col("shortest_cycle").cast("int"))
+        union_all(found).select(F.col("src").alias("name"), F.col("shortest_cycle").cast("int"))
     )
 
 
@@ -312,7 +364,7 @@ def maximal_paths(edges: DataFrame, rounds_per_write: int = 4) -> DataFrame:
         frontier = frontier.filter(F.col("ends") == "go")
         if frontier.isEmpty():
             break
-    return rounds.finish(_union_all(done).select(
+    return rounds.finish(union_all(done).select(
         "n0", "path", (F.size("path") - 1).cast("int").alias("hops"), "ends"
     ))
 
