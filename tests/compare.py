@@ -8,7 +8,7 @@ from datetime import date, datetime, timezone
 
 import duckdb
 
-TABLES = ["dns_records", "dns_lines", "dns_short_lines", "access_log_lines", "access_archive"]
+TABLES = ["dns_records", "dns_lines", "dns_short_lines", "access_log_lines", "access_archive", "dns_answers"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -8,7 +8,7 @@ import pytest
 from compare import assert_same, duck
 from table_sets import data_root
 
-MODULES = ["dns_jobs", "dump_jobs", "alias_jobs", "graph_jobs", "log_jobs", "stream_jobs"]
+MODULES = ["dns_jobs", "dump_jobs", "alias_jobs", "graph_jobs", "log_jobs", "stream_jobs", "catalogue_jobs"]
 
 
 def _cases():
@@ -40,4 +40,4 @@ def test_job_matches_sql(spark, job, sql, scale):
 
 
 def test_every_sql_has_a_job():
-    assert len(_cases()) >= 69
+    assert len(_cases()) >= 78

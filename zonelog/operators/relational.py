@@ -6,10 +6,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 
+def counted(df: DataFrame, into: Observation | str, **conditions: Column) -> DataFrame:
+    """The same rows; how many meet each condition is counted as they pass.
+
+    The counts are read from ``into`` once an action has run. With a name in its
+    place, they go to the session's query listeners.
+    """
+    return df.observe(into, *[F.count(F.when(c, 1)).alias(name) for name, c in conditions.items()])
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based ``rank`` column.
 
@@ -49,19 +58,6 @@ def pair_join(
     return lsel.join(rsel, key_name, "inner")
 
 
-def equi_join(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, key_name: str = "key"
-) -> DataFrame:
-    """Full inner join on one string key: every matching pair of rows.
-
-    Output: ``key_name``, then struct ``l`` of the left row and ``r`` of the
-    right row. Hot keys are split by adaptive skew-join handling.
-    """
-    lsel = left.select(F.col(left_key).alias(key_name), F.struct(*left.columns).alias("l"))
-    rsel = right.select(F.col(right_key).alias(key_name), F.struct(*right.columns).alias("r"))
-    return lsel.join(rsel, key_name, "inner")
-
-
 def tagged_union(*dfs: DataFrame, tag_col: str = "source_tag") -> DataFrame:
     """Bag union of the inputs; each row gets its input's 1-based position."""
     tagged = [df.select(F.lit(i).cast("int").alias(tag_col), "*") for i, df in enumerate(dfs, 1)]
@@ -92,6 +88,17 @@ def concat_values(df: DataFrame, key: str, value: str, sep: str = ";") -> DataFr
     )
 
 
+def payload_of(fields: Column, payload: int | str, key_index: int, sep: str = ";") -> Column:
+    """A field by position, all ``"fields"`` joined by ``sep``, the ``"rest"`` without the key, or ``"raw"``."""
+    if payload == "raw":
+        return F.col("raw")
+    if payload == "fields":
+        return F.array_join(fields, sep)
+    if payload == "rest":
+        return F.array_join(F.filter(fields, lambda x, i: i != key_index), sep)
+    return F.get(fields, F.lit(payload))
+
+
 def select_key_payload(
     fields_df: DataFrame, key_index: int, payload: int | str, fields_col: str = "fields", sep: str = ";"
 ) -> DataFrame:
@@ -102,15 +109,7 @@ def select_key_payload(
     those without the key. Rows too short to hold the key are dropped.
     """
     fields = F.col(fields_col)
-    if payload == "raw":
-        chosen = F.col("raw")
-    elif payload == "fields":
-        chosen = F.array_join(fields, sep)
-    elif payload == "rest":
-        chosen = F.array_join(F.filter(fields, lambda x, i: i != key_index), sep)
-    else:
-        chosen = F.get(fields, F.lit(payload))
     keep = [c for c in fields_df.columns if c not in (fields_col, "raw")]
     return fields_df.filter(F.size(fields) > key_index).select(
-        *keep, F.get(fields, key_index).alias("key"), chosen.alias("payload")
+        *keep, F.get(fields, key_index).alias("key"), payload_of(fields, payload, key_index, sep).alias("payload")
     )

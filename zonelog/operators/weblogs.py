@@ -6,6 +6,8 @@ user_agent``. Sizes below 0 mean unknown and add nothing to byte totals.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -277,8 +279,13 @@ def daily_unique_clients(records: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ sessions
 
 
-def client_sessions(records: DataFrame, gap_seconds: int = 1800, slice_seconds: int = 60) -> DataFrame:
-    """``ip, session_start, session_end, requests``.
+def client_sessions(
+    records: DataFrame, gap_seconds: int = 1800, slice_seconds: int = 60, opening: Sequence[str] = ()
+) -> DataFrame:
+    """``ip, session_start, session_end, requests``, and ``opening`` if asked for.
+
+    ``opening`` names columns that are carried, as a struct, from a session's
+    first request: the one with the least ``ts``, then the least such columns.
 
     A new session starts at a request more than ``gap_seconds`` after the
     client's previous one. Requests are first cut into sessions within
@@ -290,15 +297,17 @@ def client_sessions(records: DataFrame, gap_seconds: int = 1800, slice_seconds:
     slice and session).
     """
     rows = records.filter(F.col("ts").isNotNull()).select(
-        "ip", "ts", F.floor(F.unix_micros(F.col("ts")) / (slice_seconds * 1_000_000)).alias("slice")
+        "ip", "ts", *opening, F.floor(F.unix_micros(F.col("ts")) / (slice_seconds * 1_000_000)).alias("slice")
     )
+    first = [F.min(F.struct("ts", *opening)).alias("opening")] if opening else []
+    first_of_pieces = [F.min("opening").alias("opening")] if opening else []
     w = Window.partitionBy("ip", "slice").orderBy("ts")
     gap = F.unix_micros(F.col("ts")) - F.unix_micros(F.lag("ts").over(w))
     local = rows.withColumn(
         "new", F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0)
     ).withColumn("piece", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     pieces = local.groupBy("ip", "slice", "piece").agg(
-        F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("requests")
+        F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("requests"), *first
     )
     w2 = Window.partitionBy("ip").orderBy("start")
     between = F.unix_micros(F.col("start")) - F.unix_micros(F.lag("end").over(w2))
@@ -309,4 +318,37 @@ def client_sessions(records: DataFrame, gap_seconds: int = 1800, slice_seconds:
         F.min("start").alias("session_start"),
         F.max("end").alias("session_end"),
         F.sum("requests").cast("long").alias("requests"),
+        *first_of_pieces,
     ).drop("session")
+
+
+def visit_sources(records: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """``referer, visits, requests, single_request_visits, clients`` per referer that sessions began with."""
+    visits = client_sessions(records, gap_seconds, opening=[*LINE_KEY, "referer"])
+    return (
+        visits.select("ip", "requests", F.col("opening.referer").alias("referer"))
+        .filter(F.col("referer").isNotNull())
+        .groupBy("referer")
+        .agg(
+            F.count(F.lit(1)).alias("visits"),
+            F.sum("requests").alias("requests"),
+            F.count(F.when(F.col("requests") == 1, 1)).alias("single_request_visits"),
+            F.count_distinct("ip").alias("clients"),
+        )
+    )
+
+
+def broken_links(records: DataFrame) -> DataFrame:
+    """``referer, uri, requests, not_found, clients, last_not_found`` per link with a request of status 404."""
+    missing = F.col("status") == 404
+    return (
+        records.filter(~F.col("referer").isin("", "-"))
+        .groupBy("referer", "uri")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count(F.when(missing, 1)).alias("not_found"),
+            F.count_distinct(F.when(missing, F.col("ip"))).alias("clients"),
+            F.max(F.when(missing, F.col("ts"))).alias("last_not_found"),
+        )
+        .filter(F.col("not_found") > 0)
+    )

@@ -5,12 +5,12 @@
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from zonelog.operators import dns as ops
 from zonelog.operators.relational import select_key_payload as pick_key_payload
-from zonelog.operators.relational import sort_by_key, tagged_union
+from zonelog.operators.relational import counted, payload_of, sort_by_key, tagged_union
 from zonelog.plans.sql_text import field_sql, int64_sql, level_sql, trim_sql
 from zonelog.sources.dns import parse_dns_lines, read_delimited, wide_line_is_malformed
 from zonelog.sources.sinks import write_lines, write_table
@@ -41,17 +41,21 @@ def read_dns_records_short(spark: SparkSession, data_dir: str) -> DataFrame:
 READ_DNS_RECORDS_SHORT_SQL = _typed_sql("dns_short_lines", 0)
 
 
-def dns_dump_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dns_dump_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, counts: Observation | str = "dns_dump_ingest"
+) -> DataFrame:
     """Wide-layout dump lines as typed records, malformed lines left out.
 
     A line is malformed with fewer than 6 fields or with neither name nor
     rtype. With ``output_dir``, one pass over the input writes a Parquet
     table partitioned by ``quality``: ``quality=good`` holds the typed
     records and ``quality=malformed`` the quarantined lines (line_id, raw).
-    The previous output is replaced. The good and malformed counts are then
-    read from the written table's partitions.
+    The previous output is replaced. ``counts`` receives the numbers of ``good``
+    and ``malformed`` lines, taken in the same pass.
     """
     parsed = parse_dns_lines(_lines(spark, data_dir), layout="wide")
+    malformed = wide_line_is_malformed(parsed)
+    parsed = counted(parsed, counts, good=~malformed, malformed=malformed)
     good = parsed.filter(~wide_line_is_malformed(parsed)).select(*TYPED_COLUMNS)
     if output_dir:
         labelled = parsed.select(
@@ -87,17 +91,19 @@ FROM dns_lines"""
 
 
 def select_key_payload(
-    spark: SparkSession, data_dir: str, key_index: int = 5, payload: int | str = 1
+    spark: SparkSession,
+    data_dir: str,
+    key_index: int = 5,
+    payload: int | str = 1,
+    counts: Observation | str = "select_key_payload",
 ) -> DataFrame:
-    """Join key (rdata) and payload (name) by field position; short lines dropped."""
-    fields = read_delimited(_lines(spark, data_dir))
-    return pick_key_payload(fields, key_index, payload)
+    """Join key (rdata) and payload (name) by field position.
 
-
-def short_line_count(spark: SparkSession, data_dir: str, key_index: int = 5) -> DataFrame:
-    """``dropped``: lines too short to hold the key."""
-    fields = read_delimited(_lines(spark, data_dir))
-    return fields.agg(F.sum(F.when(F.size("fields") <= key_index, 1).otherwise(0)).cast("long").alias("dropped"))
+    Lines too short to hold the key are dropped; ``counts`` receives their
+    number as ``dropped``, taken in the same pass.
+    """
+    fields = counted(read_delimited(_lines(spark, data_dir)), counts, dropped=F.size("fields") <= key_index)
+    return pick_key_payload(fields, key_index, payload)
 
 
 SELECT_KEY_PAYLOAD_SQL = f"""
@@ -106,6 +112,29 @@ SELECT line_id, {trim_sql('string_split(line, chr(59))[6]')} AS key,
 FROM dns_lines WHERE len(string_split(line, chr(59))) >= 6"""
 
 
+def keyed_record_payloads(
+    spark: SparkSession, data_dir: str, key_index: int = 5, counts: Observation | str = "keyed_record_payloads"
+) -> DataFrame:
+    """Join key (rdata) with the whole record, and with all its other fields.
+
+    Short lines are dropped and counted as in ``select_key_payload``.
+    """
+    fields = counted(read_delimited(_lines(spark, data_dir)), counts, dropped=F.size("fields") <= key_index)
+    return fields.filter(F.size("fields") > key_index).select(
+        "line_id",
+        F.get("fields", F.lit(key_index)).alias("key"),
+        payload_of(F.col("fields"), "fields", key_index).alias("record"),
+        payload_of(F.col("fields"), "rest", key_index).alias("other_fields"),
+    )
+
+
+KEYED_RECORD_PAYLOADS_SQL = f"""
+SELECT line_id, f[6] AS key, array_to_string(f, ';') AS record,
+  array_to_string(f[:5] || f[7:], ';') AS other_fields
+FROM (SELECT line_id, list_transform(string_split(line, chr(59)), lambda x: {trim_sql('x')}) AS f FROM dns_lines) t
+WHERE len(f) >= 6"""
+
+
 def a_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the rdata of every type-A match in raw short-layout lines."""
     return ops.a_record_counts(_lines(spark, data_dir, "dns_short_lines"))

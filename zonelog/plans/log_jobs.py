@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from zonelog.functions.names import url_host
 from zonelog.operators import approx
 from zonelog.operators import weblogs as ops
+from zonelog.operators.relational import counted
 from zonelog.sources.access_log import (
     ACCESS_RECORD_COLUMNS,
     fail_on_bad_lines,
@@ -99,9 +100,17 @@ def access_log_check(spark: SparkSession, data_dir: str, strict: bool = False) -
 ACCESS_LOG_CHECK_SQL = f"SELECT outcome, count(*) AS n FROM ({PARSED_LINES}) p GROUP BY outcome"
 
 
-def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed records of every ok line, repeats included."""
-    return typed_access_records(_parsed(spark, data_dir), keep=("log_file", "byte_offset"))
+def parse_access_log(
+    spark: SparkSession, data_dir: str, counts: Observation | str = "parse_access_log"
+) -> DataFrame:
+    """Typed records of every ok line, repeats included.
+
+    ``counts`` receives the numbers of dropped lines by outcome, ``no_match``
+    and ``bad_request``, taken in the same pass.
+    """
+    dropped = {o: F.col("outcome") == o for o in ("no_match", "bad_request")}
+    parsed = counted(_parsed(spark, data_dir), counts, **dropped)
+    return typed_access_records(parsed, keep=("log_file", "byte_offset"))
 
 
 PARSE_ACCESS_LOG_SQL = f"""
@@ -325,6 +334,38 @@ SELECT ip, min(ts) AS session_start, max(ts) AS session_end, count(*) AS request
 FROM s GROUP BY ip, sid"""
 
 
+def visit_source_report(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Which referers bring visits, how long those are, and how many end after one request."""
+    return ops.visit_sources(_delivered(spark, data_dir), gap_seconds)
+
+
+VISIT_SOURCE_REPORT_SQL = f"""
+WITH d AS (SELECT *, row_number() OVER (PARTITION BY ip ORDER BY ts, log_file, byte_offset) AS i
+  FROM ({_DELIVERED}) x WHERE ts IS NOT NULL),
+g AS (SELECT *, CASE WHEN epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY ip ORDER BY i)) <= 1800000000
+    THEN 0 ELSE 1 END AS new FROM d),
+s AS (SELECT *, sum(new) OVER (PARTITION BY ip ORDER BY i ROWS UNBOUNDED PRECEDING) AS sid FROM g),
+v AS (SELECT ip, count(*) AS requests, max(CASE WHEN new = 1 THEN referer END) AS referer FROM s GROUP BY ip, sid)
+SELECT referer, count(*) AS visits, sum(requests)::BIGINT AS requests,
+  count(*) FILTER (WHERE requests = 1) AS single_request_visits, count(DISTINCT ip) AS clients
+FROM v WHERE referer IS NOT NULL GROUP BY referer"""
+
+
+def broken_link_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links that send visitors to missing pages: referer and URI of requests with status 404."""
+    cols = ["ip", "ts", "uri", "status", "referer"]
+    both = _archive(spark, data_dir).select(*cols).unionByName(_delivered(spark, data_dir).select(*cols))
+    return ops.broken_links(both)
+
+
+BROKEN_LINK_REPORT_SQL = f"""
+SELECT referer, uri, count(*) AS requests, count(*) FILTER (WHERE status = 404) AS not_found,
+  count(DISTINCT ip) FILTER (WHERE status = 404) AS clients, max(ts) FILTER (WHERE status = 404) AS last_not_found
+FROM (SELECT ip, ts, uri, status, referer FROM access_archive
+  UNION ALL SELECT ip, ts, uri, status, referer FROM ({_DELIVERED}) d) b
+WHERE referer NOT IN ('', '-') GROUP BY referer, uri HAVING count(*) FILTER (WHERE status = 404) > 0"""
+
+
 def hourly_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, server errors and bytes per UTC hour, archive and new lines."""
     cols = ["ip", "ts", "status", "size"]

@@ -118,6 +118,12 @@ FROM (SELECT DISTINCT log_file, byte_offset, ts, status FROM ({PARSED_LINES}) p
 GROUP BY 1"""
 
 
+def _quarantine_sql() -> str:
+    from zonelog.plans.log_jobs import PARSED_LINES
+
+    return f"SELECT log_file, byte_offset, line, outcome FROM ({PARSED_LINES}) p WHERE outcome <> 'ok'"
+
+
 def _alerts_sql() -> str:
     from zonelog.plans.sql_text import field_sql
 
@@ -130,3 +136,4 @@ WHERE rtype = 'CNAME' AND name IS NOT NULL AND rdata IS NOT NULL AND name = rdat
 
 WINDOWED_REQUEST_COUNTS_SQL = _window_sql()
 STREAMING_SELF_CNAME_ALERTS_SQL = _alerts_sql()
+STREAMING_LOG_QUARANTINE_SQL = _quarantine_sql()
