@@ -107,3 +107,34 @@ def test_url_templates_may_differ_in_deep_segments(spark):
     labels = spark.createDataFrame([(i, i % 2 == 1) for i in range(40)], "page_id long, good boolean")
     judged = url_filter.judged_pages(spark.createDataFrame(rows, "page_id long, url string"), {}, labels)
     assert all((r.verdict == "allow") == (r.page_id % 2 == 1) for r in judged.collect())
+
+
+def _judged(spark, paths, bad):
+    rows = [(i, f"http://x.example/{path}") for i, path in enumerate(paths)]
+    labels = spark.createDataFrame([(i, not path.startswith(bad)) for i, path in enumerate(paths) if "new" not in path], "page_id long, good boolean")
+    judged = url_filter.judged_pages(spark.createDataFrame(rows, "page_id long, url string"), {}, labels)
+    return {r.path: r.verdict for r in judged.collect()}
+
+
+def test_url_branches_without_labels_follow_the_branch_above(spark):
+    paths = ["win/a/x"] * 50 + ["read/a/x"] * 50 + ["win/new/x", "read/new/x"]
+    got = _judged(spark, paths, "win/")
+    assert (got["/win/new/x"], got["/win/a/x"]) == ("block", "block")
+    assert (got["/read/new/x"], got["/read/a/x"]) == ("allow", "allow")
+
+
+def test_similar_url_branches_below_one_node_are_merged(spark):
+    # Five bad pages, smoothed alone, do not reject a branch as clearly as those of its siblings do.
+    pages = spark.createDataFrame(
+        [("h", f"/{name}/x", good) for name, good, n in (("good", True, 60), ("bad-a", False, 5), ("bad-b", False, 5)) for _ in range(n)],
+        "host string, path string, good boolean",
+    )
+    purity = {r.template: round(r.purity, 4) for r in url_filter.template_purity(pages).collect()}
+    assert purity["bad-a/x"] == purity["bad-b/x"] == round(4 / 15, 4)
+    assert purity["good/x"] > 0.9
+
+
+def test_a_url_with_very_many_segments_is_judged(spark):
+    long = "/".join(["a", "b"] * 50_000)
+    got = _judged(spark, [long, long + "/new", "c"], "none")
+    assert set(got.values()) == {"allow"} and len(got) == 3

@@ -4,7 +4,8 @@ The paths of a host form a tree of segments. Segments with a digit, and those
 that hold a small share of the pages below their node, become wildcards, so
 pages made from one template share a branch. That share stays the same when
 more pages come in. Segments that a rule names stay as they are. A branch whose
-labels do not differ from those of the branch above it counts with that one. A
+labels do not differ from those of the branch above it, or that has none, counts
+with that one. Branches below one node that differ from it alike are merged. A
 template is rejected if the smoothed share of good pages among its labelled
 ones is low. Labels come from the pages' own text. Everything is built-in SQL
 functions.
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from zonelog.llm.quality_rules import passes_policy, rule_ledger
@@ -53,18 +54,55 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*found) if found else F.lit(None).cast("string")
 
 
+def _alike(good: Column, n: Column, other_good: Column, other_n: Column, least_gap: float) -> Column:
+    """Whether two branches' shares of good pages may be equal; true if one has no labels."""
+    both = F.try_divide(good + other_good, n + other_n)
+    spread = F.sqrt(both * (1 - both) * (F.try_divide(F.lit(1.0), n) + F.try_divide(F.lit(1.0), other_n)))
+    gap = F.abs(F.try_divide(good, n) - F.try_divide(other_good, other_n))
+    return F.coalesce(gap <= least_gap * spread, F.lit(True))
+
+
 def _fold_labels(steps: Column, least_gap: float) -> Column:
-    """Good and labelled pages of the lowest branch that differs from the one above it."""
+    """Labels of the lowest branch that differs from the one above it."""
 
     def lower(above: Column, here: Column) -> Column:
-        both = (above["good"] + here["good"]) / (above["n"] + here["n"])
-        spread = F.sqrt(both * (1 - both) * (1 / above["n"] + 1 / here["n"]))
-        gap = F.abs(above["good"] / above["n"] - here["good"] / here["n"])
-        return F.when((above["n"] > 0) & (here["n"] > 0) & (gap <= least_gap * spread), above).otherwise(here)
+        alike = _alike(above["good"], above["n"], here["good"], here["n"], least_gap)
+        return F.when(alike, above).otherwise(here)
 
     return F.aggregate(F.slice(steps, F.lit(2), F.size(steps)), steps[0], lower)
 
 
+def _branch(levels: WindowSpec) -> Column:
+    """A key of fixed size for the segments on ``levels`` of a path."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(i), F.col("level"), F.col("segment"))).over(levels) for i in (0, 1)]
+    return F.struct(*[F.coalesce(half, F.lit(0).cast("long")).alias(f"h{i}") for i, half in enumerate(halves)])
+
+
+def _merged_siblings(branches: DataFrame, least_gap: float) -> DataFrame:
+    """``branches`` with the labels of all siblings that differ from their node in the same way."""
+    node = ["host", "level", "above"]
+    parents = branches.select(
+        "host", (F.col("level") + 1).alias("level"), F.col("branch").alias("above"),
+        F.col("good").alias("node_good"), F.col("n").alias("node_n"),
+    )
+    alike = _alike(F.col("good"), F.col("n"), F.col("node_good"), F.col("node_n"), least_gap)
+    better = F.try_divide("good", "n") > F.try_divide("node_good", "node_n")
+    sided = stored(
+        branches.join(parents, node, "left").select(*node, "branch", "good", "n", F.when(~alike, better).alias("better")),
+        "url-sided-branches",
+    )
+    groups = stored(
+        sided.where("better IS NOT NULL").groupBy(*node, "better").agg(F.sum("good").alias("all_good"), F.sum("n").alias("all_n")),
+        "url-siblings",
+    )
+    joins = F.col("all_n").isNotNull() & _alike(F.col("good"), F.col("n"), F.col("all_good"), F.col("all_n"), least_gap)
+    return sided.join(groups, [*node, "better"], "left").select(
+        "host", "level", "branch",
+        F.when(joins, F.col("all_good")).otherwise(F.col("good")).alias("good"),
+        F.when(joins, F.col("all_n")).otherwise(F.col("n")).alias("n"),
+    )
+
+
 def page_labels(pages: DataFrame) -> DataFrame:
     """``page_id, good`` for ``pages`` (page_id, html): whether the text passes the quality rules.
 
@@ -86,44 +124,48 @@ def template_purity(
     """``host, shape, template, purity`` for every path shape among ``pages``.
 
     ``pages`` has ``host``, ``path`` and ``good`` (boolean; null if the page has
-    no label). ``shape`` is ``path_shape(path, named)``. Segments with less than
+    no label). ``shape`` is the ``shape_key`` of the path. Segments with less than
     ``least_share`` of the pages below their node become one wildcard, except
     those in ``named``.
     ``purity`` is the share of good pages with ``weight`` more pages at
-    ``prior``, so a template without labels has the prior itself.
+    ``prior``, so a host without labels has the prior itself.
+
+    A path takes one row for each segment. Branches go by keys of fixed size, so
+    the work grows with a path's length and no faster.
     """
     count = lambda x: F.sum(F.when(x, 1.0).otherwise(0.0))
-    shapes = stored(
-        pages.groupBy("host", path_shape(F.col("path"), named).alias("shape")).agg(
-            F.count("*").alias("pages"),
-            count(F.col("good")).alias("good"), count(F.col("good").isNotNull()).alias("n")
-        ),
-        "url-shapes",
+    segments = path_shape(F.col("path"), named)
+    shapes = pages.select("host", segments.alias("segments"), shape_key(segments).alias("shape"), "good").groupBy("host", "shape").agg(
+        F.first("segments").alias("segments"), F.count("*").alias("pages"),
+        count(F.col("good")).alias("good"), count(F.col("good").isNotNull()).alias("n"),
+    )
+    path = Window.partitionBy("host", "shape").orderBy("level")
+    here = path.rowsBetween(Window.unboundedPreceding, 0)
+    before = path.rowsBetween(Window.unboundedPreceding, -1)
+    # Level 0 is the host itself.
+    parts = shapes.select(
+        "host", "shape", "pages", "good", "n", F.posexplode(F.concat(F.array(F.lit("")), "segments")).alias("level", "segment")
     )
-    parts = shapes.select("host", "shape", "pages", F.posexplode("shape").alias("level", "segment"))
-    parts = parts.withColumn("above", F.slice("shape", 1, F.col("level")))
-    held = stored(parts.groupBy("host", "above", "segment").agg(F.sum("pages").alias("held")), "url-segments")
-    nodes = held.groupBy("host", "above").agg(F.sum("held").alias("all"))
+    parts = stored(parts.withColumn("above", _branch(before)), "url-parts")
+    node = ["host", "level", "above"]
+    held = stored(parts.groupBy(*node, "segment").agg(F.sum("pages").alias("held")), "url-segments")
+    nodes = stored(held.groupBy(*node).agg(F.sum("held").alias("all")), "url-nodes")
     rare = stored(
-        held.where(~F.col("segment").isin(*named)).join(nodes, ["host", "above"])
-        .where(F.col("held") < least_share * F.col("all")).select("host", "above", "segment", F.lit("*").alias("wild")),
+        held.where(~F.col("segment").isin(*named)).join(nodes, node)
+        .where(F.col("held") < least_share * F.col("all")).select(*node, "segment", F.lit("*").alias("wild")),
         "url-rare-segments",
     )
-    named_parts = parts.join(rare, ["host", "above", "segment"], "left").groupBy("host", "shape").agg(
-        F.sort_array(F.collect_list(F.struct("level", F.coalesce("wild", "segment").alias("segment")))).alias("x")
+    general = parts.join(rare, [*node, "segment"], "left").select(
+        "host", "shape", "level", F.coalesce("wild", "segment").alias("segment"), "good", "n"
     )
-    templates = stored(
-        shapes.join(named_parts.select("host", "shape", F.col("x.segment").alias("template")), ["host", "shape"]),
-        "url-templates",
-    )
-    levels = templates.select(
-        "host", "shape", "template", "good", "n", F.explode(F.sequence(F.lit(0), F.size("template"))).alias("level")
-    ).withColumn("branch", F.slice("template", 1, F.col("level")))
-    branches = stored(levels.groupBy("host", "branch").agg(F.sum("good").alias("good"), F.sum("n").alias("n")), "url-branches")
-    steps = levels.select("host", "shape", "template", "level", "branch").join(branches, ["host", "branch"]).groupBy(
-        "host", "shape", "template"
-    ).agg(F.sort_array(F.collect_list(F.struct("level", "good", "n"))).alias("steps"))
-    told = steps.select("host", "shape", "template", F.explode(F.array(_fold_labels(F.col("steps"), least_gap))).alias("x"))
+    levels = stored(general.withColumns({"branch": _branch(here), "above": _branch(before)}), "url-templates")
+    branches = stored(levels.groupBy(*node, "branch").agg(F.sum("good").alias("good"), F.sum("n").alias("n")), "url-branches")
+    merged = stored(_merged_siblings(branches, least_gap), "url-merged-branches")
+    steps = levels.select("host", "shape", "level", "segment", "branch").join(merged, ["host", "level", "branch"]).groupBy(
+        "host", "shape"
+    ).agg(F.sort_array(F.collect_list(F.struct("level", "segment", "good", "n"))).alias("steps"))
+    template = F.array_join(F.slice("steps.segment", F.lit(2), F.size("steps")), "/")
+    told = steps.select("host", "shape", template.alias("template"), F.explode(F.array(_fold_labels(F.col("steps"), least_gap))).alias("x"))
     purity = (F.col("x.good") + weight * prior) / (F.col("x.n") + weight)
     return told.select("host", "shape", "template", purity.alias("purity"))
 
@@ -134,6 +176,11 @@ def path_shape(path: Column, named: Collection[str] = ()) -> Column:
     return F.transform(segments, lambda x: F.when(x.rlike("[0-9]") & ~x.isin(*named), "*").otherwise(x))
 
 
+def shape_key(segments: Column) -> Column:
+    """A short key for the segments of ``path_shape``."""
+    return F.sha2(F.array_join(segments, "/"), 256)
+
+
 def judged_pages(
     pages: DataFrame, rules: dict[str, str], labels: DataFrame | None = None, least_purity: float = 0.5
 ) -> DataFrame:
@@ -159,7 +206,7 @@ def judged_pages(
     bad = stored(
         purity.where(F.col("purity") < least_purity).select("host", "shape", F.lit("block").alias("found")), "rejected-templates"
     )
-    judged = placed.withColumn("shape", path_shape(F.col("path"), named)).join(bad, ["host", "shape"], "left")
+    judged = placed.withColumn("shape", shape_key(path_shape(F.col("path"), named))).join(bad, ["host", "shape"], "left")
     return judged.select("page_id", "host", "path", "rule", F.coalesce(verdict, "found", F.lit("allow")).alias("verdict"))
 
 
