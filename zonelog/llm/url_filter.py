@@ -134,11 +134,9 @@ def template_purity(
     the work grows with a path's length and no faster.
     """
     count = lambda x: F.sum(F.when(x, 1.0).otherwise(0.0))
-    segments = path_shape(F.col("path"), named)
-    shapes = pages.select("host", segments.alias("segments"), shape_key(segments).alias("shape"), "good").groupBy("host", "shape").agg(
-        F.first("segments").alias("segments"), F.count("*").alias("pages"),
-        count(F.col("good")).alias("good"), count(F.col("good").isNotNull()).alias("n"),
-    )
+    shapes = pages.groupBy("host", F.array_join(path_shape(F.col("path"), named), "/").alias("joined")).agg(
+        F.count("*").alias("pages"), count(F.col("good")).alias("good"), count(F.col("good").isNotNull()).alias("n")
+    ).select("host", F.sha2("joined", 256).alias("shape"), F.split("joined", "/").alias("segments"), "pages", "good", "n")
     path = Window.partitionBy("host", "shape").orderBy("level")
     here = path.rowsBetween(Window.unboundedPreceding, 0)
     before = path.rowsBetween(Window.unboundedPreceding, -1)
