@@ -139,3 +139,26 @@ def test_windowed_counts_and_alerts_resume(spark, scratch_dir):
     alerts = spark.read.parquet(aout)
     assert_same(alerts, con, stream_jobs.STREAMING_SELF_CNAME_ALERTS_SQL)
     assert alerts.count() == alerts.select("line_id").distinct().count()
+
+
+@pytest.mark.parametrize("merge_every", [1, 2])
+def test_running_counts_are_merged_on_the_way(spark, scratch_dir, log_chunks, monkeypatch, merge_every):
+    monkeypatch.setattr(jobs, "MERGE_EVERY", merge_every)
+    src, chunks = log_chunks
+    out, ckpt = os.path.join(scratch_dir, "counts"), os.path.join(scratch_dir, "ckpt")
+    outcomes, bad = os.path.join(scratch_dir, "outcomes"), os.path.join(scratch_dir, "bad")
+    for i in range(3):
+        _land(chunks, src, i + 1, start=i)
+        lines = stream_table(spark, src)
+        _run(jobs.start_referer_counts(lines, out, ckpt + "/r"))
+        _run(jobs.start_log_validation(lines, outcomes, bad, ckpt + "/v"))
+    assert os.path.isdir(os.path.join(out, "_merged", "batch_id=1"))
+    data = os.path.join(scratch_dir, "whole")
+    spark.read.parquet(src).write.parquet(os.path.join(data, "access_log_lines.parquet"))
+    got = jobs.read_running_counts(spark, out, ["referer"])
+    assert spark_rows(got) == spark_rows(log_jobs.referer_count_report(spark, data))
+    got = jobs.read_outcome_counts(spark, outcomes)
+    assert spark_rows(got) == spark_rows(log_jobs.access_log_check(spark, data))
+    # A batch that runs again reads no merged counts of its own.
+    jobs._merge_changes(spark, outcomes, 1, jobs._summed)
+    assert spark_rows(jobs.read_outcome_counts(spark, outcomes)) == spark_rows(got)

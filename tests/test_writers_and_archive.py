@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from table_sets import data_root
 from zonelog.plans import alias_jobs, dns_jobs, dump_jobs, log_jobs
-from zonelog.sources.archive import append_batch, committed_batches, read_archive
+from zonelog.sources.archive import append_batch, batches_holding, committed_batches, read_archive
 from zonelog.sources.sinks import write_counts, write_records
 
 SF = os.path.join(data_root(), "sf0.001")
@@ -74,6 +74,29 @@ def test_access_log_ingest_runs_again_without_duplicates(spark, scratch_dir):
     assert quarantined.filter(F.col("outcome") == "ok").count() == 0
 
 
+def test_ingest_reads_only_batches_that_share_a_log_file(spark, scratch_dir):
+    """Made-up lines: two days of one server, then a late repeat and a new line of the first."""
+    root, schema = os.path.join(scratch_dir, "archive"), "log_file string, byte_offset long, line string, received_at timestamp"
+    line = '192.0.2.1 - - [10/Oct/2000:13:55:36 +0000] "GET / HTTP/1.1" 200 5 "-" "-"'
+
+    def ingest(name, keys):
+        data = os.path.join(scratch_dir, name)
+        rows = spark.createDataFrame([(*key, line, None) for key in keys], schema)
+        rows.coalesce(1).write.parquet(os.path.join(data, "access_log_lines.parquet"))
+        return sorted((r.log_file or "", r.byte_offset) for r in log_jobs.access_log_ingest(spark, data, root).collect())
+
+    def holding(*names):
+        return batches_holding(spark, root, spark.createDataFrame([(x,) for x in names], "log_file string"))
+
+    assert ingest("first", [("day1", 0), ("day1", 9), (None, 0)]) == [("", 0), ("day1", 0), ("day1", 9)]
+    ingest("second", [("day2", 0)])
+    assert holding("day1") == [0] and holding("day2") == [1] and holding(None) == [0]
+    assert holding("day1", "day2", "day1") == [0, 1] and holding("day3") == []
+    late = ingest("late", [("day1", 9), ("day1", 18), (None, 0)])
+    assert late == [("", 0), ("day1", 0), ("day1", 9), ("day1", 18), ("day2", 0)]
+    assert holding("day1") == [0, 2]
+
+
 def test_append_batch_numbers(spark, scratch_dir):
     root = os.path.join(scratch_dir, "a")
     df = spark.createDataFrame([(1,)], "x int")

@@ -22,7 +22,7 @@ from zonelog.sources.access_log import (
     parse_access_lines,
     typed_access_records,
 )
-from zonelog.sources.archive import append_batch, read_archive
+from zonelog.sources.archive import append_batch, batches_holding, read_archive
 from zonelog.sources.sinks import write_counts
 from zonelog.sources.tables import load_table
 
@@ -237,19 +237,24 @@ def access_log_ingest(
 ) -> DataFrame:
     """Delivered ok lines as typed records keyed by (log_file, byte_offset).
 
-    With ``archive_dir``, lines already in the archive are skipped, and the
+    With ``archive_dir``, lines already in the archive are skipped; to find
+    them, only batches that share a log file with this run are read. The
     new lines are written as one archive batch, partitioned into
     ``kind=record`` (typed rows) and ``kind=quarantine`` (bad lines with their
     outcome). A batch becomes visible only when its write commits, so a run
     stopped halfway is simply run again. Returns the whole archive.
     """
-    delivered = ops.delivered_lines(_lines(spark, data_dir))
+    lines = _lines(spark, data_dir)
+    delivered = ops.delivered_lines(lines)
     if archive_dir is None:
         parsed = parse_access_lines(delivered)
         return typed_access_records(parsed, keep=("log_file", "byte_offset"))
-    done = read_archive(spark, archive_dir, schema="log_file string, byte_offset bigint")
+    touched = batches_holding(spark, archive_dir, lines.select("log_file"))
+    done = read_archive(spark, archive_dir, schema="log_file string, byte_offset bigint", batches=touched)
     if done is not None:
-        delivered = delivered.join(done.select(*ops.LINE_KEY), ops.LINE_KEY, "left_anti")
+        done = done.select(*[F.col(c).alias(f"done_{c}") for c in ops.LINE_KEY])
+        same = [F.col(c).eqNullSafe(F.col(f"done_{c}")) for c in ops.LINE_KEY]
+        delivered = delivered.join(done, same, "left_anti")
     parsed = parse_access_lines(delivered)
     batch = parsed.select(
         *KEYED_COLUMNS,

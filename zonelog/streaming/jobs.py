@@ -14,11 +14,16 @@ the same checkpoint folder resumes from the saved progress:
 - log validation needs no state: each micro-batch writes its own outcome
   counts and quarantined lines under its batch id, and the counts are added
   up when read.
+
+Every ``MERGE_EVERY`` micro-batches, the counts so far are also written merged
+to ``<out>/_merged/batch_id=<n>``. Readers take the newest merged counts and
+the batches after it, so what they read does not grow with the age of a query.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +33,14 @@ from zonelog.functions import logline as L
 from zonelog.operators.dns import CNAME
 from zonelog.operators.weblogs import LINE_KEY
 from zonelog.sources.access_log import ACCESS_RECORD_COLUMNS, parse_access_lines, with_log_groups
-from zonelog.sources.archive import read_archive
+from zonelog.sources.archive import committed_batches, read_archive
 from zonelog.sources.dns import parse_dns_lines, wide_line_is_malformed
 
 ARCHIVE_COLUMNS = [*LINE_KEY, *ACCESS_RECORD_COLUMNS]
 
+#: Micro-batches between two merged copies of running counts.
+MERGE_EVERY = 100
+
 
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
@@ -47,10 +55,53 @@ def _file_sink(
     return _trigger(w.outputMode("append"), trigger).start()
 
 
-def _running_counts(df: DataFrame, out: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def _changes(spark: SparkSession, out: str, upto: int | None = None) -> DataFrame | None:
+    """The newest merged counts and the batches after them, with their ``batch_id``.
+
+    With ``upto``, batches after that one are left out, and so are merged
+    counts that hold it.
+    """
+    merged = f"{out.rstrip('/')}/_merged"
+    done = [n for n in committed_batches(spark, merged, "batch_id") if upto is None or n < upto]
+    newest = done[-1] if done else -1
+    later = committed_batches(spark, out, "batch_id", after=newest)
+    later = [n for n in later if upto is None or n <= upto]
+    parts = [
+        read_archive(spark, merged, column="batch_id", batches=done[-1:]),
+        read_archive(spark, out, column="batch_id", batches=later),
+    ]
+    parts = [x for x in parts if x is not None]
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def _merge_changes(
+    spark: SparkSession, out: str, batch_id: int, combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    """After every ``MERGE_EVERY``-th batch, write the counts so far as one table.
+
+    A batch that runs again builds on earlier merged counts only, so it
+    replaces its own with the same rows.
+    """
+    if (batch_id + 1) % MERGE_EVERY == 0:
+        so_far = combine(_changes(spark, out, upto=batch_id))
+        so_far.write.mode("overwrite").parquet(f"{out.rstrip('/')}/_merged/batch_id={batch_id}")
+
+
+def _latest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in changes.columns if c not in (*keys, "batch_id")]
+    latest = changes.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
+    )
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def _running_counts(
+    df: DataFrame, out: str, checkpoint: str, trigger: dict | None, keys: Sequence[str]
+) -> StreamingQuery:
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         # The folder name carries the batch id; readers get it as a column.
         batch.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
+        _merge_changes(batch.sparkSession, out, batch_id, lambda x: _latest(x, keys))
 
     w = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         write_changes
@@ -65,14 +116,10 @@ def read_running_counts(spark: SparkSession, out: str, keys: Sequence[str]) -> D
     cut short (and will be written again when the query restarts) is not
     seen half-written.
     """
-    changes = read_archive(spark, out, column="batch_id")
+    changes = _changes(spark, out)
     if changes is None:
         raise RuntimeError(f"no committed batches under {out}")
-    values = [c for c in changes.columns if c not in (*keys, "batch_id")]
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    )
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return _latest(changes, keys)
 
 
 # ------------------------------------------------------------------ access logs
@@ -86,7 +133,7 @@ def start_referer_counts(lines: DataFrame, out: str, checkpoint: str, trigger: d
         .groupBy("referer")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return _running_counts(counts, out, checkpoint, trigger)
+    return _running_counts(counts, out, checkpoint, trigger, keys=["referer"])
 
 
 def start_log_validation(
@@ -114,17 +161,22 @@ def start_log_validation(
             )
         finally:
             batch.unpersist()
+        _merge_changes(batch.sparkSession, counts_out, batch_id, _summed)
 
     w = parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _trigger(w, trigger).start()
 
 
+def _summed(batches: DataFrame) -> DataFrame:
+    return batches.groupBy("outcome").agg(F.sum("n").cast("long").alias("n"))
+
+
 def read_outcome_counts(spark: SparkSession, counts_out: str) -> DataFrame:
     """``outcome, n`` summed over the committed batches of ``start_log_validation``."""
-    batches = read_archive(spark, counts_out, column="batch_id")
+    batches = _changes(spark, counts_out)
     if batches is None:
         raise RuntimeError(f"no committed batches under {counts_out}")
-    return batches.groupBy("outcome").agg(F.sum("n").cast("long").alias("n"))
+    return _summed(batches)
 
 
 def read_quarantine(spark: SparkSession, quarantine_out: str) -> DataFrame:
@@ -177,7 +229,7 @@ def start_windowed_counts(
     counts = requests.groupBy(F.window("ts", window).start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("requests"), _server_error()
     )
-    return _running_counts(counts, out, checkpoint, trigger)
+    return _running_counts(counts, out, checkpoint, trigger, keys=["window_start"])
 
 
 def _dated_ahead(tolerance: str) -> F.Column:
