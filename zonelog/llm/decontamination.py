@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelog.llm.tables import document_key, passes, sieve, sieve_slots, stored
+from zonelog.llm.tables import document_key, passes, sieve, sieve_slots, stored, whole_rows
 from zonelog.llm.text import ALPHANUMERIC, blocks, grams, utf8, word_hashes, words
 from zonelog.sources.tables import load_table
 
@@ -237,6 +237,5 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without those that ``contamination_report`` calls contaminated."""
     bad = benchmark_hits(docs, benchmark).where(_is_contaminated())
-    bad = bad.select(F.col("key").alias("__document_key")).distinct()
-    kept = docs.withColumn("__document_key", document_key()).join(bad, "__document_key", "left_anti")
-    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
+    kept = whole_rows(docs, document_key().alias("key")).join(bad.select("key").distinct(), "key", "left_anti")
+    return kept.select("row.*")

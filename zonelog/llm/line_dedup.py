@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelog.llm.tables import document_key, passes, sieve, sieve_slots, stored
+from zonelog.llm.tables import document_key, passes, quoted, sieve, sieve_slots, stored
 from zonelog.llm.text import SPACED, blocks, gapped_hashes, mixed, run_hashes, utf8, word_hashes, words
 from zonelog.sources.tables import load_table
 
@@ -213,7 +213,7 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         at = batch.schema.get_field_index("text")
         texts = []
-        for text, gone in zip(batch.column(at), batch.column("__lines").to_pylist(), strict=True):
+        for text, gone in zip(batch.column(at), batch.column("lines").to_pylist(), strict=True):
             text = text.as_py()
             if gone:
                 gone = set(gone)
@@ -222,17 +222,22 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
 
-def drop_repeated_lines(docs: DataFrame, least_words: int = 6) -> DataFrame:
-    """``docs`` without ``repeated_lines``, with their numbers in column ``__lines``.
+def drop_repeated_lines(docs: DataFrame, least_words: int = 6, removed: str = "__lines") -> DataFrame:
+    """``docs`` without ``repeated_lines``, with their numbers in a column named ``removed``.
 
-    All rows and columns stay; a document of repeated lines only has an empty
-    text, and one without repeated lines keeps its text and a null there.
+    All rows and columns stay, but for one already named ``removed``, which is
+    replaced. A document of repeated lines only has an empty text, and one
+    without repeated lines keeps its text and a null in that column.
     """
-    gone = repeated_lines(docs, least_words).select(F.col("key").alias("__key"), F.col("lines").alias("__lines"))
-    keyed = docs.withColumn("__document_key", document_key())
-    joined = keyed.join(gone, F.col("__document_key") == F.col("__key"), "left")
-    joined = joined.drop("__document_key", "__key")
-    return joined.mapInArrow(_without_lines, joined.schema)
+    gone = repeated_lines(docs, least_words)
+    others = [c for c in docs.columns if c not in ("text", removed)]
+    # The text travels beside the other columns, so that it is not moved twice.
+    keyed = docs.select(
+        F.struct(*[F.col(quoted(c)) for c in others]).alias("row"), "text", document_key().alias("key")
+    )
+    joined = keyed.join(gone, "key", "left").select("row", "text", "lines")
+    own = [F.col("text") if c == "text" else F.col(f"row.{quoted(c)}") for c in docs.columns if c != removed]
+    return joined.mapInArrow(_without_lines, joined.schema).select(*own, F.col("lines").alias(removed))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelog.llm.components import components
-from zonelog.llm.tables import document_key, stored, texts_of, unpacked
+from zonelog.llm.tables import document_key, stored, texts_of, unpacked, whole_rows
 from zonelog.llm.text import SPACED, blocks, grams, mixed, utf8, word_hashes, words
 from zonelog.sources.tables import load_table
 
@@ -320,6 +320,6 @@ def keep_first_of_group(docs: DataFrame) -> DataFrame:
     the same id and text, one stays.
     """
     groups = near_duplicate_groups(docs)
-    going = groups.where("key <> first_key").select(F.col("key").alias("__document_key")).distinct()
-    kept = docs.withColumn("__document_key", document_key()).join(going, "__document_key", "left_anti")
-    return kept.dropDuplicates(["__document_key"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    going = groups.where("key <> first_key").select("key").distinct()
+    kept = whole_rows(docs, document_key().alias("key")).join(going, "key", "left_anti")
+    return kept.dropDuplicates(["key"]).select("row.*")

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonelog.llm.tables import whole_rows
 from zonelog.sources.tables import load_table
 
 SPACE = " \t\n\x0b\x0c\r"
@@ -160,5 +161,9 @@ def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass the full policy, with their own columns."""
-    return rule_ledger(docs).where(passes_policy()).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The documents that pass the full policy, with their own columns.
+
+    Null and empty texts have too few words and go. Rows are judged one by
+    one, repeated ones too.
+    """
+    return rule_ledger(whole_rows(docs, F.col("text"))).where(passes_policy()).select("row.*")

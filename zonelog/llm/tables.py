@@ -36,6 +36,28 @@ def document_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
     )
 
 
+def whole_rows(docs: DataFrame, *columns: Column) -> DataFrame:
+    """Each row of ``docs`` as one struct ``row``, beside ``columns``.
+
+    Working columns then never meet the caller's own, whatever their names;
+    ``select("row.*")`` brings those back.
+    """
+    return docs.select(F.struct(*[F.col(quoted(c)) for c in docs.columns]).alias("row"), *columns)
+
+
+def free_name(docs: DataFrame, wish: str) -> str:
+    """``wish``, with underscores added until no column of ``docs`` has that name."""
+    taken = {c.lower() for c in docs.columns}
+    while wish.lower() in taken:
+        wish += "_"
+    return wish
+
+
+def quoted(name: str) -> str:
+    """A column name as Spark reads it whole, dots and backticks included."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def sieve_slots(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The two places of each hash in a Bloom filter of ``2 ** bits`` bits."""
     mask = np.uint64((1 << bits) - 1)

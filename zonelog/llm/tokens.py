@@ -25,7 +25,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from zonelog.llm.tables import whole_rows
 from zonelog.llm.text import blocks
 from zonelog.sources.tables import load_table
 
@@ -211,13 +213,21 @@ def _coded(ranks, pattern: str):
             ids = [" ".join(map(coder.ids.__getitem__, words)) for words in texts]
             decoded = [b"".join(map(coder.pieces.__getitem__, words)) for words in texts]
             table = pa.table({"token_ids": pa.array(ids, pa.string()), "decoded": pa.array(decoded, pa.binary())})
-            for name in batch.schema.names:
-                table = table.append_column(batch.schema.field(name), batch.column(name))
+            table = table.append_column(batch.schema.field("row"), batch.column("row"))
             yield from table.to_batches()
 
     return run
 
 
+def _encoded(rows: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``token_ids, decoded, row`` of ``rows``, which have a ``row`` and a ``text``."""
+    shared = rows.sparkSession.sparkContext.broadcast(ranks)
+    out = StructType([
+        StructField("token_ids", StringType()), StructField("decoded", BinaryType()), rows.schema["row"]
+    ])
+    return rows.select("row", "text").mapInArrow(_coded(shared, pattern), out)
+
+
 def encoded_documents(
     docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN
 ) -> DataFrame:
@@ -228,10 +238,8 @@ def encoded_documents(
     stay as they are, repeated ones too; columns of ``docs`` that are named
     like one of the two new ones are replaced.
     """
-    docs = docs.drop("token_ids", "decoded")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    return docs.mapInArrow(_coded(shared, pattern), f"token_ids string, decoded binary, {fields}")
+    rows = whole_rows(docs.drop("token_ids", "decoded"), F.col("text"))
+    return _encoded(rows, ranks, pattern).select("token_ids", "decoded", "row.*")
 
 
 @cache
@@ -243,10 +251,12 @@ def with_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``docs`` and their ``token_ids`` under the 50k vocabulary.
 
     ``tokenizer_dir`` holds ``byte_bpe_50k.tiktoken``; without it the
-    environment variable TOKENIZER_DIR names the folder.
+    environment variable TOKENIZER_DIR names the folder. Null and empty texts
+    have no ids. Rows stay as they are; a column named ``token_ids`` is replaced.
     """
     ranks = _ranks(tokenizer_dir or os.environ["TOKENIZER_DIR"])
-    return encoded_documents(docs, ranks).drop("decoded")
+    rows = whole_rows(docs.drop("token_ids"), F.col("text"))
+    return _encoded(rows, ranks).select("token_ids", "row.*")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
