@@ -3,6 +3,11 @@
 Each stage takes ``(spark, docs, sf_dir)`` and returns the documents for the
 next one. ``run`` writes every stage as Parquet in the shared work folder and
 reads it back, so a lost executor costs part of one stage only.
+
+All columns of the documents are kept, whatever their names. A null or empty
+text has too few words for the quality rules, so such documents go in the
+first stage; the later ones would keep them. Of rows repeated with the same id
+and text, the near-duplicate stage keeps one. Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -11,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelog.llm import decontamination, line_dedup, near_duplicates, quality_rules, tokens
-from zonelog.llm.tables import stored
+from zonelog.llm.tables import free_name, stored
 from zonelog.sources.tables import load_table
 
 
@@ -22,11 +27,12 @@ def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without lines that repeat an earlier line; ``n_chars`` follows the text."""
-    kept = line_dedup.drop_repeated_lines(docs)
+    removed = free_name(docs, "removed_lines")
+    kept = line_dedup.drop_repeated_lines(docs, removed=removed)
     if "n_chars" in docs.columns:
-        size = F.when(F.col("__lines").isNull(), F.col("n_chars")).otherwise(F.length("text"))
+        size = F.when(F.col(removed).isNull(), F.col("n_chars")).otherwise(F.length("text"))
         kept = kept.withColumn("n_chars", size.cast(docs.schema["n_chars"].dataType))
-    return kept.drop("__lines")
+    return kept.drop(removed)
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
