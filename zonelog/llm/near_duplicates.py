@@ -14,7 +14,8 @@ with the same members one is kept. In each entry, all sets are first compared
 with two of its members only, which settles groups of near copies, and all
 entries of up to three sets, in a linear number of steps. Sets that are still
 apart after that are compared with each other, behind exact bounds on their
-similarity.
+similarity. A pair that shares several entries is compared in the least one;
+only sets that share none of their first few may meet more often.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ SKETCH_BITS = 21
 SKETCH_PARTS = 64
 BINS = 512
 COARSE_BINS = 64
+#: Entries that a set carries along to tell where a pair has met already.
+FIRST_ENTRIES = 8
 
 
 def token_sets(column: pa.Array, n: int) -> list[np.ndarray]:
@@ -274,16 +277,20 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
         .where("x < y").select("entry"),
         "mixed-entries",
     )
-    apart = stored(
-        placed.join(mixed_entries, "entry").join(shapes, "set_id"), "members-apart"
+    apart = placed.join(mixed_entries, "entry")
+    firsts = apart.groupBy("set_id").agg(
+        F.slice(F.sort_array(F.collect_set("entry")), 1, FIRST_ENTRIES).alias("firsts")
     )
+    apart = stored(apart.join(shapes.join(firsts, "set_id"), "set_id"), "members-apart")
     left, right = side("a", apart), side("b", apart)
     rest = left.join(
         right,
         (F.col("entry_a") == F.col("entry_b"))
         & (F.col("a") < F.col("b"))
         & (F.col("component_a") != F.col("component_b"))
-        & _may_be_similar(percent),
+        & _may_be_similar(percent)
+        # A pair that shares a lesser entry meets there.
+        & (F.coalesce(F.array_min(F.array_intersect("firsts_a", "firsts_b")), "entry_a") >= F.col("entry_a")),
     ).select("a", "b").distinct()
     groups = components(links.union(verified(rest)))
     owned = stored(
