@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from zonelog.llm import decontamination, line_dedup, near_duplicates, quality_rules, repeated_passages, sharding
+from zonelog.llm.tables import stored
 
 SCHEMA = "doc_id long, text string, key string, line string"
 
@@ -105,6 +106,23 @@ def test_short_lines_are_compared_for_exact_repeats(spark):
     assert {r.doc_id: r.text for r in got.collect()} == {0: texts[0], 1: "\nChapter 1", 2: "\nChapter 2"}
 
 
+def test_variants_that_no_other_line_has_are_not_written(spark, monkeypatch):
+    written = {}
+
+    def counted(df, purpose):
+        out = stored(df, purpose)
+        written[purpose] = out.count()
+        return out
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    draw = random.Random(3)
+    lines = ["all of these lines begin alike " + sentence(draw, 6) for _ in range(20)]
+    lines.append(lines[0].replace("begin", "start"))
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert [r.doc_id for r in got.where("text = ''").collect()] == [20]
+    assert max(n for purpose, n in written.items() if purpose != "shared-halves") <= len(lines)
+
+
 @pytest.mark.parametrize("stack", [2000, 2])
 def test_passage_dedup_matches_every_window(docs, rows, stack, monkeypatch):
     monkeypatch.setattr(repeated_passages, "STACK_ROWS", stack)

@@ -2,9 +2,10 @@
 
 Two lines are within one word edit if and only if they have a common variant:
 both lose the word at the same place and are equal then, or one loses a word
-and equals the other. Each line emits all such variants as hashed keys. A key's
-earliest line is joined back to the others and their distance is verified, so a
-key shared by very many lines costs one row for each and no pairs among them.
+and equals the other. Each line emits all such variants as hashed keys. Of keys that several lines
+share, the earliest line is joined back to the others and their distance is
+verified, so a key shared by very many lines costs one row for each and no pairs
+among them.
 
 Equal lines meet by their hash alone, however short they are. Variants are for
 lines with enough words: one word makes a short line another one, as in
@@ -28,6 +29,8 @@ from zonelog.llm.text import SPACED, blocks, gapped_hashes, mixed, run_hashes, u
 from zonelog.sources.tables import load_table
 
 FILTER_BITS = 26
+LINES_AT_ONCE = 256
+WHOLE, SHORTER, REPLACED = range(3)
 
 
 def _lines(batch: pa.RecordBatch, least_words: int):
@@ -81,28 +84,62 @@ def _place_hash(keys: np.ndarray, number: np.ndarray) -> np.ndarray:
 
 def _place_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        places = _place_hash(*(batch.column(c).to_numpy() for c in ("key", "number")))
-        slots = np.concatenate(sieve_slots(places, FILTER_BITS)).view(np.int64)
+        keys, number = (batch.column(c).to_numpy() for c in ("key", "number"))
+        held = np.concatenate([_place_hash(keys, number), np.unique(keys).view(np.uint64)])
+        slots = np.concatenate(sieve_slots(held, FILTER_BITS)).view(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(slots)], ["slot"])
 
 
-def _variant_rows(least_words: int, held):
-    """Words and variants of the lines that the filter lets through."""
+def _variant_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        slots = sieve_slots(batch.column("variant").to_numpy().view(np.uint64), FILTER_BITS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(slots).view(np.int64))], ["slot"])
+
+
+def _line_words(least_words: int, held):
+    """Word hashes of the lines that the filter lets through."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
-            row, number, start, end, hashes = _lines(batch, least_words)
-            keys = batch.column("key").to_numpy()[row]
-            there = passes(held.value, _place_hash(keys, number))
-            own = [hashes[s:e] for s, e in zip(start[there], end[there], strict=True)]
-            shorter = [gapped_hashes(x) for x in own]
-            placed = [mixed(x ^ mixed(np.arange(1, len(x) + 1, dtype=np.uint64))) for x in shorter]
-            longs = pa.list_(pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[there]), pa.array(number[there].astype(np.int32))]
-                + [pa.array([x.view(np.int64) for x in part], longs) for part in (own, shorter, placed)],
-                ["key", "number", "words", "shorter", "replaced"],
-            )
+        for batch in batches:
+            keys = batch.column("key").to_numpy().view(np.uint64)
+            # Most documents have no such line; their words are never hashed.
+            for part in blocks([batch.filter(pa.array(passes(held.value, keys)))]):
+                row, number, start, end, hashes = _lines(part, least_words)
+                keys = part.column("key").to_numpy()[row]
+                there = passes(held.value, _place_hash(keys, number))
+                own = [hashes[s:e].view(np.int64) for s, e in zip(start[there], end[there], strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(keys[there]),
+                        pa.array(number[there].astype(np.int32)),
+                        pa.array(own, pa.list_(pa.int64())),
+                    ],
+                    ["key", "number", "words"],
+                )
+
+    return run
+
+
+def _variants(held=None):
+    """Each line's own hash and its variants, or those of them that the filter lets through."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, LINES_AT_ONCE):
+                part = batch.slice(at, LINES_AT_ONCE)
+                lines = part.column("line").to_numpy()
+                shorter = [gapped_hashes(x.values.to_numpy().view(np.uint64)) for x in part.column("words")]
+                replaced = [mixed(x ^ mixed(np.arange(1, len(x) + 1, dtype=np.uint64))) for x in shorter]
+                sizes = [len(x) for x in shorter]
+                line = np.concatenate([lines, np.repeat(lines, sizes), np.repeat(lines, sizes)])
+                role = np.repeat(np.array([WHOLE, SHORTER, REPLACED], np.int32), [len(lines), sum(sizes), sum(sizes)])
+                variant = np.concatenate([lines.view(np.uint64), *shorter, *replaced])
+                if held is not None:
+                    there = passes(held.value, variant)
+                    line, role, variant = line[there], role[there], variant[there]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(line), pa.array(role), pa.array(variant.view(np.int64))], ["line", "role", "variant"]
+                )
 
     return run
 
@@ -164,30 +201,36 @@ def repeated_lines(docs: DataFrame, least_words: int = 6) -> DataFrame:
     likely = stored(
         lines.join(likely, "line").select("line", "first", "first.key", "first.number"), "likely-lines"
     )
+    context = docs.sparkSession.sparkContext
     held = sieve(likely.select("key", "number").mapInArrow(_place_slots, "slot bigint"), FILTER_BITS)
     emitted = texts.select("key", "text").mapInArrow(
-        _variant_rows(least_words, docs.sparkSession.sparkContext.broadcast(held)),
-        "key bigint, number int, words array<bigint>, shorter array<bigint>, replaced array<bigint>",
+        _line_words(least_words, context.broadcast(held)), "key bigint, number int, words array<bigint>"
     )
     near = stored(
         emitted.join(likely, ["key", "number"]).dropDuplicates(["key", "number"]), "near-lines"
     )
     # A line without one word meets whole lines; a line with one word replaced meets its like.
-    keys = (
-        near.select("line", "first", F.lit("whole").alias("role"), F.col("line").alias("variant"))
-        .union(near.select("line", "first", F.lit("shorter"), F.explode("shorter")))
-        .union(near.select("line", "first", F.lit("replaced"), F.explode("replaced")))
+    # Few variants have a second line, so the others are dropped while they are bare hashes.
+    fields = "line bigint, role int, variant bigint"
+    met = stored(
+        near.select("line", "words").mapInArrow(_variants(), fields)
+        .groupBy("variant").agg(F.min("line").alias("x"), F.max("line").alias("y"))
+        .where("x < y").select("variant"),
+        "shared-variants",
+    )
+    held = sieve(met.mapInArrow(_variant_slots, "slot bigint"), FILTER_BITS)
+    keys = stored(
+        near.select("line", "words").mapInArrow(_variants(context.broadcast(held)), fields)
+        .join(met, "variant").join(near.select("line", "first"), "line"),
+        "variant-lines",
     )
-    earliest = stored(
-        keys.groupBy("variant").agg(
-            F.min(F.when(F.col("role") == "whole", F.col("first"))).alias("whole"),
-            F.min(F.when(F.col("role") != "whole", F.col("first"))).alias("other"),
-        ).where("whole is not null or other is not null"),
-        "earliest-variants",
+    earliest = keys.groupBy("variant").agg(
+        F.min(F.when(F.col("role") == WHOLE, F.col("first"))).alias("whole"),
+        F.min(F.when(F.col("role") != WHOLE, F.col("first"))).alias("other"),
     )
     pairs = (
         keys.join(earliest, "variant")
-        .select("line", "first", F.when(F.col("role") == "shorter", F.col("whole")).otherwise(F.col("other")).alias("earlier"))
+        .select("line", "first", F.when(F.col("role") == SHORTER, F.col("whole")).otherwise(F.col("other")).alias("earlier"))
         .where("earlier < first")
         .select("line", "earlier.key", "earlier.number")
         .distinct()
