@@ -223,11 +223,15 @@ def shortest_cycles(edges: DataFrame) -> DataFrame:
     """
     rounds = Rounds(edges.sparkSession, "cycles")
     links = rounds.settle(edges.select(F.col("name").alias("cur"), F.col("rdata").alias("nxt")).dropna().distinct())
-    here = rounds.settle(strong_components(rounds, links).withColumnRenamed("name", "cur"))
+    none = links.where("false").select(F.col("cur").alias("name"), F.lit(0).alias("shortest_cycle"))
+    here = strong_components(rounds, links).withColumnRenamed("name", "cur")
+    if here.isEmpty():
+        return rounds.finish(none)
+    here = rounds.settle(here)
     there = here.withColumnRenamed("cur", "nxt")
     core = rounds.settle(links.join(here, "cur").join(there, ["nxt", "component"]).select("cur", "nxt"))
     if core.isEmpty():
-        return rounds.finish(core.select(F.col("cur").alias("name"), F.lit(0).alias("shortest_cycle")))
+        return rounds.finish(none)
     level = 1
     # The core edges are distinct already, so they are the first level as they stand.
     frontier = core.select(F.col("cur").alias("src"), F.col("nxt").alias("cur"))
