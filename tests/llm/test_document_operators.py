@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from zonelog.llm import decontamination, line_dedup, near_duplicates, quality_rules, repeated_passages, sharding
@@ -123,6 +125,17 @@ def test_variants_that_no_other_line_has_are_not_written(spark, monkeypatch):
     assert max(n for purpose, n in written.items() if purpose != "shared-halves") <= len(lines)
 
 
+def test_token_counts_are_sent_small():
+    texts = pa.RecordBatch.from_pydict({"text": [sentence(random.Random(4), 5000)]})
+    (tokens,) = near_duplicates.token_sets(texts.column("text"), 3)
+    slots = np.unique(tokens >> np.uint64(64 - near_duplicates.SKETCH_BITS))
+    (sent,) = near_duplicates._count_tokens(3)(iter([texts]))
+    assert sent.column("counts").nbytes < 1 << 17
+    sums = [near_duplicates._sum_counts((part,), iter([sent.slice(i, 1)])) for i, part in enumerate(sent["part"])]
+    counts = np.concatenate([np.frombuffer(next(x)["counts"][0].as_py(), np.int64) for x in sums])
+    assert np.array_equal(np.flatnonzero(counts), slots)
+
+
 @pytest.mark.parametrize("stack", [2000, 2])
 def test_passage_dedup_matches_every_window(docs, rows, stack, monkeypatch):
     monkeypatch.setattr(repeated_passages, "STACK_ROWS", stack)

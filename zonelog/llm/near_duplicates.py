@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,14 +54,17 @@ def token_sets(column: pa.Array, n: int) -> list[np.ndarray]:
 
 
 def _count_tokens(n: int):
-    """Each task's token counts by hash, in parts that can be summed apart."""
+    """Each task's token counts by hash, in compressed parts that can be summed apart."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SKETCH_BITS, np.int64)
         for batch in blocks(batches):
             for tokens in token_sets(batch.column("text"), n):
                 counts[tokens >> np.uint64(64 - SKETCH_BITS)] += 1
-        parts = [x.tobytes() for x in counts.astype(np.int32).reshape(SKETCH_PARTS, -1)]
+        packer = zstandard.ZstdCompressor()
+        # The four bytes of a count lie apart, as the higher ones are nearly all zero.
+        planes = counts.astype(np.int32).view(np.uint8).reshape(SKETCH_PARTS, -1, 4).transpose(0, 2, 1)
+        parts = [packer.compress(x.tobytes()) for x in planes]
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(SKETCH_PARTS, dtype=np.int32)), pa.array(parts, pa.binary())],
             ["part", "counts"],
@@ -71,9 +75,11 @@ def _count_tokens(n: int):
 
 def _sum_counts(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros((1 << SKETCH_BITS) // SKETCH_PARTS, np.int64)
+    reader = zstandard.ZstdDecompressor()
     for batch in batches:
         for counts in batch.column("counts"):
-            total += np.frombuffer(counts.as_buffer(), np.int32)
+            planes = np.frombuffer(reader.decompress(counts.as_buffer()), np.uint8).reshape(4, -1)
+            total += np.ascontiguousarray(planes.T).view(np.int32).ravel()
     yield pa.RecordBatch.from_arrays(
         [pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())],
         ["part", "counts"],
@@ -172,23 +178,24 @@ def _similar(n: int, percent: int):
     return run
 
 
-def _may_be_similar(percent: int) -> Column:
-    """Bounds on the similarity from what is known without the tokens.
+def _odd_bins_allow(percent: int) -> Column:
+    """A bound on the similarity from the sizes and the bins with an odd count.
 
     Tokens are dealt into bins by hash. Each bin whose count is odd on one
-    side only, and each count by which two coarse bins differ, stands for a
-    token that the sets do not share.
+    side only stands for a token that the sets do not share.
     """
     uneven = sum(F.bit_count(F.col("odd_a")[i].bitwiseXOR(F.col("odd_b")[i])) for i in range(BINS // 64))
+    return (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (
+        (100 + percent) * uneven <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    )
+
+
+def _coarse_bins_allow(percent: int) -> Column:
+    """A bound from coarse bins: each count by which two differ is a token not shared."""
     apart = F.aggregate(
         F.zip_with("bins_a", "bins_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y
     )
-    most = (100 - percent) * (F.col("n_a") + F.col("n_b"))
-    return (
-        (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        & ((100 + percent) * uneven <= most)
-        & ((100 + percent) * apart <= most)
-    )
+    return (100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
 
 
 def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -244,18 +251,18 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
         "shared-entries",
     )
     members = stored(entries.join(shared.drop("held"), "entry"), "entry-members")
-    shapes = sets.select("set_id", "n", "odd", "bins")
 
     def side(name: str, table: DataFrame) -> DataFrame:
         return table.select(*[F.col(c).alias(name if c == "set_id" else f"{c}_{name}") for c in table.columns])
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs that are similar, judged on their whole texts."""
-        likely = stored(
-            pairs.join(side("a", shapes), "a").join(side("b", shapes), "b")
-            .where(_may_be_similar(percent)).select("a", "b"),
-            "likely-pairs",
-        )
+        likely = pairs
+        # One bound at a time, so that the many first pairs carry only what theirs needs.
+        for known, allowed in (("odd", _odd_bins_allow), ("bins", _coarse_bins_allow)):
+            shape = sets.select("set_id", "n", known)
+            both = likely.join(side("a", shape), "a").join(side("b", shape), "b")
+            likely = stored(both.where(allowed(percent)).select("a", "b"), "likely-pairs")
         ends = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         ends = stored(ends.join(sets.select("set_id", "first.key"), "set_id"), "compared-sets")
         text = stored(texts_of(texts, ends.select("key")).join(ends, "key").drop("key"), "compared-texts")
@@ -281,14 +288,15 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     firsts = apart.groupBy("set_id").agg(
         F.slice(F.sort_array(F.collect_set("entry")), 1, FIRST_ENTRIES).alias("firsts")
     )
-    apart = stored(apart.join(shapes.join(firsts, "set_id"), "set_id"), "members-apart")
+    apart = stored(apart.join(sets.select("set_id", "n", "odd", "bins").join(firsts, "set_id"), "set_id"), "members-apart")
     left, right = side("a", apart), side("b", apart)
     rest = left.join(
         right,
         (F.col("entry_a") == F.col("entry_b"))
         & (F.col("a") < F.col("b"))
         & (F.col("component_a") != F.col("component_b"))
-        & _may_be_similar(percent)
+        & _odd_bins_allow(percent)
+        & _coarse_bins_allow(percent)
         # A pair that shares a lesser entry meets there.
         & (F.coalesce(F.array_min(F.array_intersect("firsts_a", "firsts_b")), "entry_a") >= F.col("entry_a")),
     ).select("a", "b").distinct()
