@@ -154,6 +154,26 @@ def test_passage_dedup_matches_every_window(docs, rows, stack, monkeypatch):
     assert {(bytes(r.kept), r.n_removed) for r in got.collect()} == set(want)
 
 
+def test_a_passage_in_many_texts_is_not_written_window_by_window(spark, monkeypatch):
+    written = []
+
+    def counted(df, purpose):
+        out = stored(df, purpose)
+        written.append(out.count())
+        return out
+
+    monkeypatch.setattr(repeated_passages, "stored", counted)
+    monkeypatch.setattr(repeated_passages, "STACK_ROWS", 20)
+    draw = random.Random(5)
+    passage = sentence(draw, 40)[:130]
+    # The digits around the passage are made up for this test.
+    texts = [f"{draw.getrandbits(400):0100x}{passage}{draw.getrandbits(400):0100x}" for _ in range(200)]
+    got = repeated_passages.without_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    # A byte beside the passage can repeat by chance, so a text may lose a little more.
+    assert sorted(r.n_removed >= 130 for r in got.collect()) == [True] * 199
+    assert max(written) <= 10 * len(texts)
+
+
 def test_benchmark_hits_match_every_window(spark, docs, rows):
     words = lambda t: re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").encode().lower())
     items = [(1, rows[0][1][:200]), (2, "one"), (3, None), (4, ""), (5, rows[2][1]), (5, rows[2][1]), (10, rows[4][1][5:150]), (None, rows[6][1][:120])]

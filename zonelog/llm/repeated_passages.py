@@ -16,8 +16,11 @@ Stacks stream through a task in the order of Spark's sorted shuffle files.
 Texts around an anchor that are equal as a whole are settled by hash before
 that, so only different ones are sorted.
 
-Anchors with very many texts are split over several stacks. What is first in
-its stack is then compared between stacks by window hash.
+An anchor can have too many texts for one stack. Windows that start at nearly
+the same distance before it have most of their bytes in common, so its texts
+are filed again by ranges of that distance, under the bytes that all windows of
+a range cover. Equal windows stay together, and what is still too large is filed
+by narrower ranges.
 """
 
 from __future__ import annotations
@@ -33,10 +36,12 @@ from pyspark.sql import functions as F
 
 from zonelog.llm.tables import document_key, passes, sieve, sieve_slots, stored, texts_of
 from zonelog.llm.text import blocks, mixed, run_hashes, utf8
+from zonelog.operators.graph import union_all
 from zonelog.sources.tables import load_table
 
 GRAM = 24
 STACK_ROWS = 1000
+RANGES = 4
 BLOCK_ROWS = 8192
 PIECE = 1 << 20
 FILTER_BITS = 26
@@ -158,25 +163,62 @@ def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             same = pa.array(np.full(len(own), i))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(same), batch.column("key").take(same)]
-                + [own.field(x) for x in ("anchor", "stack", "stacks", "spot", "start")]
+                + [own.field(x) for x in ("anchor", "large", "spot", "start")]
                 + [pa.array(cut, pa.binary())],
-                ["doc_id", "key", "anchor", "stack", "stacks", "spot", "start", "cut"],
+                ["doc_id", "key", "anchor", "large", "spot", "start", "cut"],
             )
 
 
+def _by_ranges(length: int):
+    """Each text once for every part of the distances ``low`` to ``high`` at which it has windows.
+
+    Its new ``anchor`` is the hash of the bytes that all windows of that part
+    cover, ``cut`` is what its own windows there cover, and ``whole`` the hash of that.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "cut"):
+            data, at = utf8(batch.column("cut"))
+            codes, held = _CODES[data], data.tobytes()
+            low, high, spot, start = (batch.column(x).to_numpy() for x in ("low", "high", "spot", "start"))
+            farthest = spot - start
+            nearest = farthest - np.diff(at) + length
+            for i in range(RANGES):
+                near, far = (low + (high + 1 - low) * x // RANGES for x in (i, i + 1))
+                first, last = np.minimum(farthest, far - 1), np.maximum(nearest, near)
+                row = np.flatnonzero(first >= last)
+                near, far, first, last = near[row], far[row] - 1, first[row], last[row]
+                place = (at[:-1] + farthest)[row]
+                begin, end = place - first, place - last + length
+                columns = {
+                    "doc_id": batch.column("doc_id").take(pa.array(row)),
+                    "key": batch.column("key").take(pa.array(row)),
+                    "anchor": run_hashes(codes, place - near, place - far + length).view(np.int64),
+                    "whole": run_hashes(codes, begin, end).view(np.int64),
+                    "low": near,
+                    "high": far,
+                    "spot": spot[row],
+                    "start": spot[row] - first,
+                    "cut": pa.array([held[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)], pa.binary()),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return run
+
+
 def repeated_windows(
     columns: np.ndarray, inside: np.ndarray, place: np.ndarray, length: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Which windows of aligned texts repeat one of an earlier text, and which are the first.
+) -> np.ndarray:
+    """Which windows of aligned texts repeat one of an earlier text.
 
     ``columns`` has a text in each row, ``place`` its rank from 0, and ``inside``
-    tells for which columns a window of ``length`` bytes starts there. Both
-    results are shaped like ``inside``.
+    tells for which columns a window of ``length`` bytes starts there. The
+    result is shaped like ``inside``.
     """
     rows, width = columns.shape
     order = np.arange(rows)
     shared = np.zeros(rows, np.uint8)
-    later, first = np.zeros_like(inside), np.zeros_like(inside)
+    later = np.zeros_like(inside)
     for column in range(width - 1, -1, -1):
         symbols = columns[order, column]
         moved = np.argsort(symbols, kind="stable")
@@ -194,20 +236,19 @@ def repeated_windows(
             least = np.minimum.reduceat(np.where(there, place[order], rows), starts)
             least = np.repeat(least, np.diff(np.append(starts, rows)))
             later[order, column] = there & (place[order] > least)
-            first[order, column] = there & (place[order] == least)
-    return later, first
+    return later
 
 
 def _sorted_stacks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Whole stacks, many small ones together, from batches sorted by stack."""
+    """Whole stacks, many small ones together, from batches sorted by anchor."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         held.append(batch)
         if sum(x.num_rows for x in held) < BLOCK_ROWS:
             continue
         table = pa.Table.from_batches(held).combine_chunks()
-        anchor, stack = table.column("anchor").to_numpy(), table.column("stack").to_numpy()
-        edges = np.flatnonzero((anchor[1:] != anchor[:-1]) | (stack[1:] != stack[:-1])) + 1
+        anchor = table.column("anchor").to_numpy()
+        edges = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
         at = 0
         while len(ahead := edges[edges >= at + BLOCK_ROWS]) or (len(edges) and edges[-1] > at):
             upto = ahead[0] if len(ahead) else edges[-1]
@@ -219,7 +260,7 @@ def _sorted_stacks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _judge_stacks(length: int):
-    """Repeated spans, and in split stacks also the hash of each window that is first there."""
+    """The spans of each text that repeat an earlier one of its stack."""
     width = length - GRAM + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,30 +276,49 @@ def _judge_stacks(length: int):
             columns[row, np.arange(len(data)) - np.repeat(np.cumsum(size) - size, size) + (width - 1 - ahead)[row]] = data
             start = np.arange(width)
             inside = (start >= (width - 1 - ahead)[:, None]) & (start <= (width - 1 - behind)[:, None])
-            # Stacks of one anchor can share a block, so rows aren't in the order of their texts.
-            later, first = repeated_windows(columns, inside, _text_ranks(table, "spot"), length)
-            base = spot - width + 1
+            later = repeated_windows(columns, inside, _text_ranks(table, "spot"), length)
             steps = np.diff(np.pad(later, ((0, 0), (1, 1))).astype(np.int8), axis=1)
-            (on, begin), (_, end) = np.nonzero(steps == 1), np.nonzero(steps == -1)
-            open_row, open_start = np.nonzero(first & (table.column("stacks").to_numpy() > 1)[:, None])
-            flat = open_row * columns.shape[1] + open_start
-            windows = run_hashes(_CODES[columns.ravel()], flat, flat + length) if len(flat) else flat.astype(np.uint64)
-            rows = np.concatenate([on, open_row])
-            left = np.concatenate([base[on] + begin, base[open_row] + open_start])
-            right = np.concatenate([base[on] + end - 1 + length, base[open_row] + open_start + length])
-            window = pa.array(np.concatenate([np.zeros(len(on), np.int64), windows.view(np.int64)]), mask=np.arange(len(rows)) < len(on))
+            (row, begin), (_, end) = np.nonzero(steps == 1), np.nonzero(steps == -1)
+            base = (spot - width + 1)[row]
             out = pa.table({
-                "doc_id": table.column("doc_id").take(pa.array(rows)),
-                "key": table.column("key").take(pa.array(rows)),
-                "start": pa.array(left, pa.int64()),
-                "end": pa.array(right, pa.int64()),
-                "window": window,
+                "key": table.column("key").take(pa.array(row)),
+                "start": pa.array(base + begin, pa.int64()),
+                "end": pa.array(base + end - 1 + length, pa.int64()),
             })
             yield from out.combine_chunks().to_batches()
 
     return run
 
 
+def _split_stacks(large: DataFrame, length: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The texts of ``large`` stacks in stacks of at most ``STACK_ROWS``, and spans settled on the way.
+
+    A range of one distance has only equal texts left, so this always ends.
+    """
+    columns = ["doc_id", "key", "anchor", "spot", "start", "cut"]
+    kind = large.schema["doc_id"].dataType.simpleString()
+    fields = f"doc_id {kind}, key bigint, anchor bigint, whole bigint, low bigint, high bigint, spot bigint, start bigint, cut binary"
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "start")
+    stacks, spans = [], []
+    large = large.select(*columns, F.lit(0).cast("long").alias("low"), F.lit(length - GRAM).cast("long").alias("high"))
+    while not large.isEmpty():
+        texts = stored(large.mapInArrow(_by_ranges(length), fields), "texts-by-range")
+        least = F.min(F.struct(place.alias("place"), "low", "high", "spot", "cut")).alias("least")
+        firsts = stored(texts.groupBy("anchor", "whole").agg(least, F.count("*").alias("copies")), "distinct-by-range")
+        several = firsts.where("copies > 1").select("anchor", "whole", "least.place")
+        again = texts.join(several, ["anchor", "whole"]).where(place > F.col("place"))
+        spans.append(again.select("key", "start", (F.col("start") + F.octet_length("cut")).alias("end")))
+        # Written first, so that the texts of one large stack can be joined in several tasks.
+        sizes = stored(firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "sizes-by-range")
+        left = stored(
+            firsts.join(sizes, "anchor").select("least.place.*", "anchor", "least.low", "least.high", "least.spot", "least.cut", "n"),
+            "stacks-by-range",
+        )
+        stacks.append(left.where(F.col("n") <= STACK_ROWS).select(*columns))
+        large = left.where(F.col("n") > STACK_ROWS).select(*columns, "low", "high")
+    return stacks, spans
+
+
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """``key, spans``: byte ranges of each document that repeat an earlier passage.
 
@@ -287,37 +347,30 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     several = cuts.where("first < last").select("anchor", "cut", "first")
     whole = places.join(several, ["anchor", "cut"]).where(place > F.col("first")).select("key", "start", "end")
     # Different texts around one anchor can still share some windows.
-    stacks = stored(
-        cuts.groupBy("anchor").agg(F.ceil(F.count("*") / STACK_ROWS).cast("int").alias("stacks"), F.count("*").alias("n"))
-        .where("n > 1").select("anchor", "stacks"),
-        "anchor-stacks",
-    )
-    stack = F.pmod(F.xxhash64("cut"), "stacks").cast("int").alias("stack")
+    sizes = stored(cuts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchor-sizes")
+    large = (F.col("n") > STACK_ROWS).alias("large")
     per_text = stored(
-        cuts.join(stacks, "anchor").select("first.*", "anchor", stack, "stacks").groupBy("doc_id", "key").agg(
-            F.collect_list(F.struct("anchor", "stack", "stacks", "spot", "start", "end")).alias("places")
+        cuts.join(sizes, "anchor").select("first.*", "anchor", large).groupBy("doc_id", "key").agg(
+            F.collect_list(F.struct("anchor", "large", "spot", "start", "end")).alias("places")
         ),
         "texts-to-compare",
     )
     found = texts_of(texts, per_text.select("key")).join(per_text, "key")
-    around = found.select("doc_id", "key", "packed", "places").mapInArrow(
-        _cut_texts,
-        f"doc_id {kind}, key bigint, anchor bigint, stack int, stacks int, spot bigint, start bigint, cut binary",
-    )
-    judged = stored(
-        around.repartition("anchor", "stack")
-        .sortWithinPartitions("anchor", "stack")
-        .mapInArrow(_judge_stacks(length), f"doc_id {kind}, key bigint, start bigint, end bigint, window bigint"),
-        "judged-windows",
+    around = stored(
+        found.select("doc_id", "key", "packed", "places").mapInArrow(
+            _cut_texts, f"doc_id {kind}, key bigint, anchor bigint, large boolean, spot bigint, start bigint, cut binary"
+        ),
+        "texts-around-anchors",
     )
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "start")
-    split = judged.where("window is not null")
-    least = stored(
-        split.groupBy("window").agg(F.min(place).alias("least"), F.count("*").alias("n")).where("n > 1"), "first-windows"
+    stacks, settled = _split_stacks(around.where("large"), length)
+    judged = (
+        union_all([around.where("not large").drop("large"), *stacks])
+        .repartition("anchor")
+        .sortWithinPartitions("anchor")
+        .mapInArrow(_judge_stacks(length), "key bigint, start bigint, end bigint")
     )
-    across = split.join(least, "window").where(place > F.col("least")).select("key", "start", "end")
     done = places.where("anchor is null").select("key", "start", "end")
-    spans = done.union(whole).union(judged.where("window is null").select("key", "start", "end")).union(across)
+    spans = union_all([done, whole, judged, *settled])
     return spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
